@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Beyond the limit the frame is returned unhinted and Spark plans a shuffle join.
+    The check reads at most ``max_rows + 1`` rows.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
