@@ -11,5 +11,9 @@ The package is organised by role:
 * ``workforge.streaming`` -- Structured Streaming jobs that fold extracts in as they land.
 """
 
+import logging
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"

@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread ``df`` over all cores when it arrives in fewer splits than there are cores.
+
+    A large input already comes in many splits and is returned untouched (no
+    shuffle); a small table stored as one row group would otherwise be parsed by a
+    single task. Hashing on unique ``keys`` keeps the spread even and repeatable.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -116,6 +116,12 @@ def first_cell_count(spark: SparkSession, sql: str) -> int:
     return int(rows[0][0])
 
 
+def first_count(df: DataFrame) -> int:
+    """The single ``failing_rows`` of an ungrouped count (0 when it has no row)."""
+    row = df.select("failing_rows").first()
+    return 0 if row is None or row[0] is None else int(row[0])
+
+
 def complete(counts: DataFrame, groups: DataFrame | None, group: Sequence[str], if_missing: int = 0) -> DataFrame:
     """Give every expected group a count: groups without a row get ``if_missing``."""
     group = list(group)
@@ -173,11 +179,17 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
 
     def evaluate_rules(table: str, rule_checks: list[Check]) -> None:
         aggs = [c.measure().alias(f"_m{i}") for i, c in enumerate(rule_checks)]
-        agg = tables[table].groupBy(*group).agg(*aggs)
-        rows = agg.collect()
-        for i, c in enumerate(rule_checks):
-            got = {tuple(r[g] for g in group): int(r[f"_m{i}"]) for r in rows}
-            counts[c.name] = {k: got.get(k, c.if_no_rows) for k in group_keys}
+        df = tables[table]
+        if all(g in df.columns for g in group):
+            rows = df.groupBy(*group).agg(*aggs).collect()
+            for i, c in enumerate(rule_checks):
+                got = {tuple(r[g] for g in group): int(r[f"_m{i}"]) for r in rows}
+                counts[c.name] = {k: got.get(k, c.if_no_rows) for k in group_keys}
+        else:
+            # A table without the group columns (a lookup) is checked once, for all groups.
+            row = df.agg(*aggs).first()
+            for i, c in enumerate(rule_checks):
+                counts[c.name] = {k: int(row[f"_m{i}"]) for k in group_keys}
 
     by_table: dict[str, list[Check]] = {}
     for c in checks:
@@ -204,8 +216,13 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
                 value = first_cell_count(spark, c.sql)
                 counts[c.name] = {k: value for k in group_keys}
             else:
-                got = _collect_counts(c.frame(), group)
-                counts[c.name] = {k: got.get(k, c.if_no_rows) for k in group_keys}
+                frame = c.frame()
+                if all(g in frame.columns for g in group):
+                    got = _collect_counts(frame, group)
+                    counts[c.name] = {k: got.get(k, c.if_no_rows) for k in group_keys}
+                else:
+                    value = first_count(frame)
+                    counts[c.name] = {k: value for k in group_keys}
         except Exception as exc:
             log.error("check %s could not run: %s", c.name, exc)
             counts[c.name] = CANNOT_RUN

@@ -333,3 +333,86 @@ def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each listed table; tables that do not exist are skipped."""
     register_views(load_tables(spark, root, INPUT_TABLES))
     return table_inventory(spark, INVENTORY_TABLES)
+
+
+# -- build-time model tests ---------------------------------------------------------
+
+def model_contract_checks(t: dict[str, DataFrame], group: list[str] | None = None) -> list[dq.Check]:
+    """The 36 tests declared on the models, run after each build.
+
+    As in the model declarations, ``unique``, ``relationships`` and accepted-value
+    tests skip NULLs. ``t`` maps raw, targets, stg, enriched, fct (with ``_clock``),
+    dim, headcount and snp to their frames; ``group`` evaluates them per group.
+    """
+    group = list(group or [])
+    checks: list[dq.Check] = []
+
+    def not_null(table: str, column: str) -> None:
+        checks.append(dq.Check(f"{table}__{column}__not_null", f"{column} is always filled in {table}.",
+                               table=table, measure=lambda c=column: dq.nulls(c)))
+
+    def unique(table: str, column: str) -> None:
+        checks.append(dq.Check(f"{table}__{column}__unique", f"{column} identifies a row of {table}.",
+                               frame=lambda c=column, df=t[table]: dq.duplicate_keys(df, c, group, ignore_nulls=True)))
+
+    def non_negative(table: str, column: str) -> None:
+        checks.append(dq.Check(f"{table}__{column}__non_negative", f"{column} is never negative in {table}.",
+                               table=table, measure=lambda c=column: dq.below_zero(c)))
+
+    def accepted(table: str, column: str, values) -> None:
+        checks.append(dq.Check(f"{table}__{column}__accepted_values", f"{column} takes only its listed values.",
+                               frame=lambda c=column, df=t[table]: dq.values_outside(df, c, values, group)))
+
+    for c in ("employee_id", "email", "updated_at"):
+        not_null("raw", c)
+    not_null("targets", "department")
+    checks.append(dq.Check("targets__department__unique", "department identifies a target row.",
+                           frame=lambda: dq.duplicate_keys(t["targets"], "department", [], ignore_nulls=True)))
+    non_negative("targets", "target_avg_salary")
+    non_negative("targets", "target_headcount")
+    for c in ("employee_sk", "employee_id", "email", "updated_at", "is_active"):
+        not_null("stg", c)
+    unique("stg", "employee_sk")
+    unique("stg", "employee_id")
+    non_negative("stg", "salary")
+    not_null("enriched", "employee_sk")
+    accepted("enriched", "salary_vs_target", SALARY_BANDS)
+    for c in ("employee_sk", "employee_id", "email", "hire_date", "loaded_at"):
+        not_null("fct", c)
+    unique("fct", "employee_id")
+    checks.append(dq.Check("fct__department__relationships", "Every fact department is in the dimension.",
+                           frame=lambda: dq.orphans(t["fct"], t["dim"], "department", group=group, ignore_nulls=True)))
+    non_negative("fct", "salary")
+    non_negative("fct", "years_of_service")
+    accepted("fct", "salary_vs_target", SALARY_BANDS)
+    checks.append(dq.Check("fct__no_future_hires", "Nobody is hired after the run date.",
+                           table="fct", measure=lambda: dq.after("hire_date", F.to_date("_clock"))))
+    not_null("dim", "department_sk")
+    not_null("dim", "department")
+    unique("dim", "department_sk")
+    unique("dim", "department")
+    not_null("headcount", "hired_month")
+    not_null("headcount", "department")
+    non_negative("headcount", "headcount")
+    not_null("snp", "employee_id")
+    return checks
+
+
+def model_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The 36 build-time model tests over each loaded delivery's full-refresh models.
+
+    Tests on the department targets do not depend on the delivery: they run once and
+    are reported for every delivery. The history test reads every version opened up
+    to each run.
+    """
+    wf = workforce(spark, root, "model_contracts")
+    versions = wf.history_versions.withColumn(
+        "load_seq", F.explode(F.sequence(F.col("opened_seq"), wf.last_load_seq)))
+    snp = versions.join(wf.loaded.select("delivery_id", "load_seq"), "load_seq")
+    tables = {
+        "raw": wf.raw, "targets": wf.targets, "stg": wf.stg, "enriched": wf.enriched,
+        "fct": _with_clock(wf.fact, wf), "dim": wf.dim, "headcount": wf.headcount, "snp": snp,
+    }
+    checks = model_contract_checks(tables, ["delivery_id"])
+    res = dq.run_suite(spark, checks, tables, ["delivery_id"], wf.loaded)
+    return res.select(*SUITE_COLUMNS)

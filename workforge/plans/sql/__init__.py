@@ -10,6 +10,9 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+# Queries whose result is an estimate: their SQL gives the exact value it is compared with.
+APPROXIMATE = frozenset({"approx_distinct_by_delivery", "approx_headcount_monthly"})
+
 _CTE_START = re.compile(r"^\s*\w+\s+AS\s*\(", re.IGNORECASE)
 
 

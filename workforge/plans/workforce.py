@@ -89,15 +89,18 @@ def stage_employees(raw: DataFrame) -> DataFrame:
     )
 
 
-def enrich_employees(stg: DataFrame, targets: DataFrame) -> DataFrame:
+def target_lookup(targets: DataFrame) -> DataFrame:
+    """Targets keyed by the trimmed, lower-cased department name (``_dept``)."""
+    return targets.select(clean_text(F.col("department")).alias("_dept"), "target_avg_salary", "target_headcount")
+
+
+def enrich_employees(stg: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach every target row whose trimmed, lower-cased name equals the department.
 
-    No match keeps the row once with NULL targets; two matching target rows double it.
-    The seed is broadcast only after its size is checked.
+    ``lookup`` comes from :func:`target_lookup`. No match keeps the row once with
+    NULL targets; two matching target rows double it.
     """
-    seed = broadcast_if_small(targets.select(
-        clean_text(F.col("department")).alias("_dept"), "target_avg_salary", "target_headcount"))
-    out = stg.join(seed, stg["department"] == seed["_dept"], "left").drop("_dept")
+    out = stg.join(lookup, stg["department"] == lookup["_dept"], "left").drop("_dept")
     return out.withColumn("salary_vs_target", salary_band(F.col("salary"), F.col("target_avg_salary")))
 
 
@@ -116,11 +119,10 @@ def active_fact(enriched: DataFrame, clock: DataFrame, salary_floor: float = 0)
     )
 
 
-def department_dimension(stg: DataFrame, targets: DataFrame, clock: DataFrame) -> DataFrame:
+def department_dimension(stg: DataFrame, lookup: DataFrame, clock: DataFrame) -> DataFrame:
     """Distinct staged departments (active or not) per delivery, with key and targets."""
     depts = stg.select("delivery_id", "department").distinct()
-    seed = broadcast_if_small(targets.select(
-        clean_text(F.col("department")).alias("department"), "target_avg_salary", "target_headcount"))
+    seed = lookup.withColumnRenamed("_dept", "department")
     run = clock.select("delivery_id", F.col("run_ts").alias("loaded_at"))
     return depts.join(seed, "department", "left").join(run, "delivery_id").select(
         "delivery_id", surrogate_key(["department"]).alias("department_sk"), "department",
@@ -151,6 +153,16 @@ class Workforce:
     def from_path(cls, spark: SparkSession, root: str, workspace: str, **kwargs) -> "Workforce":
         return cls(spark, load_tables(spark, root, INPUT_TABLES), workspace, **kwargs)
 
+    def stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as table ``name`` in the workspace and read it back.
+
+        Models that several reports and checks read are stored once per run, so each
+        later job scans Parquet instead of re-deriving the model, and the lineage is cut.
+        """
+        path = f"{self.workspace}/{name}"
+        replace_table(df, path)
+        return self.spark.read.parquet(path)
+
     # -- inputs ---------------------------------------------------------------
     @property
     def files(self) -> DataFrame:
@@ -168,6 +180,11 @@ class Workforce:
     def targets(self) -> DataFrame:
         return typed_targets(self.tables["department_targets"])
 
+    @cached_property
+    def target_lookup(self) -> DataFrame:
+        """Targets keyed by the cleaned department name, broadcast after a size check."""
+        return broadcast_if_small(target_lookup(self.targets))
+
     # -- ingestion ------------------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
@@ -179,7 +196,11 @@ class Workforce:
 
     @cached_property
     def contract(self) -> DataFrame:
-        return ex.file_contract(self.manifest, self.scan)
+        """The file contract, stored once per run: one small row per file, so later joins
+        against it are planned as broadcasts and the records are not re-parsed for it."""
+        path = f"{self.workspace}/file_contract"
+        ex.file_contract(self.manifest, self.scan).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -198,8 +219,9 @@ class Workforce:
     def landed(self) -> DataFrame:
         """Landed records of every file that passed its contract (written once per run)."""
         root = f"{self.workspace}/landing"
-        tagged = ex.tag_lineage(
-            self.scan.join(self.ok_files.select("file_id"), "file_id", "left_semi"), self.deliveries)
+        valid = self.manifest.join(self.ok_files.select("file_id"), "file_id", "left_semi")
+        # Small inputs are spread by file, so each landed file is written by one task.
+        tagged = ex.tag_lineage(ex.scan_extracts(valid, self.lines, spread_by=("file_id",)), self.deliveries)
         ex.land_extracts(tagged, root)
         return ex.read_landed(self.spark, root, self.ok_files)
 
@@ -236,20 +258,22 @@ class Workforce:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_employees(self.stg, self.targets)
+        return enrich_employees(self.stg, self.target_lookup)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return active_fact(self.enriched, self.deliveries, self.salary_floor)
+        """The full-refresh fact of every loaded delivery (stored)."""
+        return self.stored("fct_employees_active", active_fact(self.enriched, self.deliveries, self.salary_floor))
 
     @cached_property
     def dim(self) -> DataFrame:
-        return department_dimension(self.stg, self.targets, self.deliveries)
+        return self.stored("dim_departments", department_dimension(self.stg, self.target_lookup, self.deliveries))
 
     @cached_property
     def headcount(self) -> DataFrame:
         run = self.deliveries.select("delivery_id", F.col("run_ts").alias("loaded_at"))
-        return monthly_headcount(self.fact).join(run, "delivery_id")
+        return self.stored("fct_employee_headcount_monthly",
+                           monthly_headcount(self.fact).join(run, "delivery_id"))
 
     # -- run pairs ------------------------------------------------------------
     def with_next_run(self, df: DataFrame) -> DataFrame:
@@ -276,7 +300,7 @@ class Workforce:
     def fact_replay(self) -> DataFrame:
         """Delta rows applied by each run of the incremental fact (see ``replay_runs``)."""
         snapshots = self.with_load_seq(self.fact)
-        return replay_runs(snapshots, "load_seq", [KEY], "updated_at")
+        return self.stored("fct_employees_active_runs", replay_runs(snapshots, "load_seq", [KEY], "updated_at"))
 
     @cached_property
     def fact_states(self) -> DataFrame:
@@ -308,7 +332,7 @@ class Workforce:
                                    "_clock", self.last_load_seq)
         seq_to_id = self.loaded.select(F.col("load_seq").alias("closed_seq"),
                                        F.col("delivery_id").alias("closed_delivery_id"))
-        return versions.join(seq_to_id, "closed_seq", "left")
+        return self.stored("snp_employees_versions", versions.join(seq_to_id, "closed_seq", "left"))
 
     @cached_property
     def history(self) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     LongType, StringType, StructField, StructType, TimestampType, IntegerType,
 )
 
+from workforge.operators.partitioning import spread
 from workforge.functions.columns import (
     NULL_TOKENS, field_by_name, glob_to_regex, header_names, null_if_token,
     region_from_file_name, unquoted_fields,
@@ -57,11 +58,15 @@ def source_manifest(files: DataFrame, pattern: str = EXTRACT_PATTERN) -> DataFra
     )
 
 
-def split_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each record of a discovered file with its raw fields and its file's header names."""
+def split_records(manifest: DataFrame, lines: DataFrame, spread_by: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+    """Each record of a discovered file with its raw fields and its file's header names.
+
+    ``spread_by`` names the columns small inputs are spread on before parsing (see
+    :func:`workforge.operators.partitioning.spread`).
+    """
     files = manifest.select("file_id", "delivery_id", "folder", "file_name", "region", "header")
     return (
-        lines.join(files, "file_id")
+        spread(lines, *spread_by).join(files, "file_id")
         .select(
             "file_id", "line_no", "delivery_id", "folder", "file_name", "region",
             unquoted_fields("line").alias("_fields"),
@@ -72,14 +77,15 @@ def split_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 def scan_extracts(manifest: DataFrame, lines: DataFrame,
                   columns: Sequence[str] = EXTRACT_COLUMNS,
-                  null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+                  null_tokens: Sequence[str] = NULL_TOKENS,
+                  spread_by: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
     """One row per record of a discovered file, every column a string bound by header name.
 
     Values stay as written except that missing-value tokens become NULL; a column
     the file's header lacks is NULL. File context columns (delivery, folder, file
     name, region) are kept for lineage.
     """
-    records = split_records(manifest, lines)
+    records = split_records(manifest, lines, spread_by)
     return records.select(
         "file_id", "line_no", "delivery_id", "folder", "file_name", "region",
         *[null_if_token(field_by_name(F.col("_fields"), F.col("_names"), c), null_tokens).alias(c)
@@ -189,12 +195,13 @@ def land_extracts(tagged: DataFrame, landing_root: str) -> None:
     """Write tagged records as Parquet, one partition folder per delivery and file.
 
     Dynamic partition overwrite replaces only the folders of the files written, so
-    landing a file again replaces its earlier landing and never adds rows.
+    landing a file again replaces its earlier landing and never adds rows. There is
+    no shuffle: each input split writes its own records, so a very large file is
+    written by many tasks in parallel.
     """
     cols = [f.name for f in LANDED_SCHEMA.fields]
     (
         tagged.select(*cols)
-        .repartition("delivery_id", "file_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("delivery_id", "file_id")
