@@ -36,7 +36,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("num", float(f"{value:.9g}"))
+        return ("num", float(value))
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
@@ -61,3 +61,24 @@ def diff(spark_counter: Counter, duck_counter: Counter, limit: int = 5) -> str:
     missing = list((duck_counter - spark_counter).elements())[:limit]
     return (f"spark rows {sum(spark_counter.values())}, reference rows {sum(duck_counter.values())}\n"
             f"only in spark: {extra}\nonly in reference: {missing}")
+
+
+def _coarse(row):
+    return tuple(("num", round(v[1], 2)) if isinstance(v, tuple) and v and v[0] == "num" else v for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == 2 and a[0] == b[0] == "num":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def tolerant_equal(got: Counter, want: Counter) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance."""
+    if got == want:
+        return True
+    a = sorted(got.elements(), key=lambda r: repr(_coarse(r)))
+    b = sorted(want.elements(), key=lambda r: repr(_coarse(r)))
+    if len(a) != len(b):
+        return False
+    return all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
