@@ -73,8 +73,8 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     full = _per_delivery(dq.orphans(wf.fact, wf.dim, "department", group=["delivery_id"]), wf)
     last = wf.loaded.where(F.col("next_loaded_id").isNull()).select("delivery_id")
     last_dim = wf.dim.join(last, "delivery_id", "left_semi")
-    inc = dq.complete(dq.orphans(wf.fact_final, last_dim.drop("delivery_id"), "department"), None, [], 0)
-    inc = inc.crossJoin(last)
+    stored = wf.fact_final.withColumn("delivery_id", last.scalar())
+    inc = dq.complete(dq.orphans(stored, last_dim, "department", group=["delivery_id"]), last, ["delivery_id"])
     return union_all([check_rows(full, "fct_employees_active", "department"),
                       check_rows(inc, "incremental_fact", "department")])
 

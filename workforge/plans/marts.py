@@ -28,12 +28,8 @@ def employees_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_employees_active(spark: SparkSession, root: str) -> DataFrame:
-    """Full rebuild of the active-employee fact for each loaded delivery, stored and read back."""
-    wf = workforce(spark, root, "fct_employees_active")
-    path = f"{wf.workspace}/fct_employees_active"
-    replace_table(wf.fact, path, partition_by=["delivery_id"])
-    stored = spark.read.parquet(path)
-    return stored.select(F.col("delivery_id").cast("bigint"), *FACT_COLUMNS)
+    """Full rebuild of the active-employee fact for each loaded delivery (the stored table)."""
+    return workforce(spark, root, "fct_employees_active").fact
 
 
 def dim_departments(spark: SparkSession, root: str) -> DataFrame:

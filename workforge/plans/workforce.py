@@ -238,11 +238,7 @@ class Workforce:
     def raw(self) -> DataFrame:
         """The raw employee table of each loaded delivery: latest record per employee."""
         latest = latest_per_key(self.raw_input, ["delivery_id", KEY], last_write_order("updated_at", TIE_BREAKERS))
-        path = f"{self.workspace}/raw_employees"
-        replace_table(latest.select(*RAW_COLUMNS), path, partition_by=["delivery_id"])
-        stored = self.spark.read.parquet(path)
-        return stored.select(F.col("delivery_id").cast("bigint").alias("delivery_id"),
-                             *[c for c in RAW_COLUMNS if c != "delivery_id"])
+        return self.stored("raw_employees", latest.select(*RAW_COLUMNS))
 
     @cached_property
     def latest_everywhere(self) -> DataFrame:
