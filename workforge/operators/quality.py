@@ -196,17 +196,18 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
         if c.measure is not None:
             by_table.setdefault(c.table, []).append(c)
     for table, rule_checks in by_table.items():
-        try:
-            if not fuse:
-                raise RuntimeError("fusion disabled")
-            evaluate_rules(table, rule_checks)
-        except Exception:  # isolate: one broken rule must not hide the others
-            for c in rule_checks:
-                try:
-                    evaluate_rules(table, [c])
-                except Exception as exc:
-                    log.error("check %s could not run: %s", c.name, exc)
-                    counts[c.name] = CANNOT_RUN
+        if fuse:
+            try:
+                evaluate_rules(table, rule_checks)
+                continue
+            except Exception as exc:
+                log.warning("fused checks on %s failed, running them one by one: %s", table, exc)
+        for c in rule_checks:
+            try:
+                evaluate_rules(table, [c])
+            except Exception as exc:
+                log.error("check %s could not run: %s", c.name, exc)
+                counts[c.name] = CANNOT_RUN
 
     for c in checks:
         if c.measure is not None:
