@@ -51,11 +51,15 @@ def target_band_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def department_target_gap(spark: SparkSession, root: str) -> DataFrame:
-    """Each department's active headcount and mean salary against its targets."""
+    """Each department's active headcount and mean salary against its targets.
+
+    The mean is taken over the exact decimal salaries and rounded to six decimals, so it
+    does not depend on the order in which partial sums are combined.
+    """
     fact = workforce(spark, root, "department_target_gap").fact
     agg = fact.groupBy("delivery_id", "department", "target_avg_salary", "target_headcount").agg(
         F.count_distinct(KEY).cast("bigint").alias("headcount"),
-        F.avg(F.col("salary").cast("double")).alias("avg_salary"))
+        F.round(F.avg("salary"), 6).cast("double").alias("avg_salary"))
     return agg.select(
         "delivery_id", "department", "target_avg_salary", "target_headcount", "headcount", "avg_salary",
         (F.col("headcount") - F.col("target_headcount")).cast("bigint").alias("headcount_gap"),
