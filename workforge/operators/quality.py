@@ -195,6 +195,9 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
     for c in checks:
         if c.measure is not None:
             by_table.setdefault(c.table, []).append(c)
+    types = {g: groups.schema[g].dataType for g in group}
+    if fuse and _evaluate_in_one_plan(spark, checks, by_table, tables, group, types, group_keys, counts):
+        by_table = {}
     for table, rule_checks in by_table.items():
         if fuse:
             try:
@@ -210,7 +213,7 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
                 counts[c.name] = CANNOT_RUN
 
     for c in checks:
-        if c.measure is not None:
+        if c.measure is not None or c.name in counts:
             continue
         try:
             if c.sql is not None:
@@ -242,6 +245,67 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
     return spark.createDataFrame(rows, schema)
 
 
+def _evaluate_in_one_plan(spark: SparkSession, checks: Sequence[Check], by_table: Mapping[str, list[Check]],
+                          tables: Mapping[str, DataFrame], group: list[str], types: Mapping[str, object],
+                          group_keys: list[tuple], counts: dict) -> bool:
+    """Evaluate all row rules and frame checks as one union, collected once.
+
+    Returns False (and records nothing) when any part cannot be planned or run; the
+    caller then evaluates the checks one by one to isolate the failure. SQL checks are
+    left to the caller.
+    """
+    out_cols = [*group, "check_name", "failing_rows", "_all_groups"]
+    parts: list[DataFrame] = []
+    try:
+        for table, rule_checks in by_table.items():
+            df = tables[table]
+            grouped = all(g in df.columns for g in group)
+            aggs = [c.measure().cast("bigint").alias(f"_m{i}") for i, c in enumerate(rule_checks)]
+            agg = df.groupBy(*group).agg(*aggs) if grouped else df.agg(*aggs)
+            cells = F.explode(F.array(*[
+                F.struct(F.lit(c.name).alias("check_name"), F.col(f"_m{i}").alias("failing_rows"))
+                for i, c in enumerate(rule_checks)]))
+            keys = [F.col(g).cast(types[g]).alias(g) if grouped else F.lit(None).cast(types[g]).alias(g)
+                    for g in group]
+            parts.append(agg.select(*keys, cells.alias("_c"), F.lit(not grouped).alias("_all_groups"))
+                         .select(*group, "_c.check_name", "_c.failing_rows", "_all_groups"))
+        for c in checks:
+            if c.frame is None:
+                continue
+            frame = c.frame()
+            grouped = all(g in frame.columns for g in group)
+            keys = [F.col(g).cast(types[g]).alias(g) if grouped else F.lit(None).cast(types[g]).alias(g)
+                    for g in group]
+            parts.append(frame.select(*keys, F.lit(c.name).alias("check_name"),
+                                      F.col("failing_rows").cast("bigint").alias("failing_rows"),
+                                      F.lit(not grouped).alias("_all_groups")))
+        if not parts:
+            return False
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part, allowMissingColumns=False)
+        rows = union.select(*out_cols).collect()
+    except Exception as exc:
+        log.warning("checks could not run as one plan, running them one by one: %s", exc)
+        return False
+    got: dict[str, dict[tuple, int]] = {}
+    everywhere: dict[str, int] = {}
+    for r in rows:
+        if r["_all_groups"]:
+            everywhere[r["check_name"]] = int(r["failing_rows"] or 0)
+        else:
+            got.setdefault(r["check_name"], {})[tuple(r[g] for g in group)] = int(r["failing_rows"])
+    for c in checks:
+        if c.measure is None and c.frame is None:
+            continue
+        if c.name in everywhere:
+            counts[c.name] = {k: everywhere[c.name] for k in group_keys}
+        else:
+            found = got.get(c.name, {})
+            counts[c.name] = {k: found.get(k, c.if_no_rows) for k in group_keys}
+    return True
+
+
 # ---------------------------------------------------------------------------
 # Reports, gates, audit
 # ---------------------------------------------------------------------------
