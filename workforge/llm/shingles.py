@@ -15,8 +15,8 @@ SHINGLE_WORDS = 5
 # Texts are hashed in pieces of about this many bytes, which bounds the arrays beside them.
 CHUNK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 # One random 64-bit value per byte, the same after lower-casing, and an odd base for the rolling word hash.
@@ -59,9 +59,9 @@ def text_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the texts' words start and end; no word runs over the end of its text."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where the texts' words start and end; no word runs over the end of its text. apart: the bytes between words."""
+    inside = ~apart[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     after = np.zeros(len(data), dtype=bool)
