@@ -19,6 +19,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,6 +179,16 @@ class ItemIndex:
         return [[hits[k] for k in sorted(hits)] for hits in found]
 
 
+def search_udf(index: Broadcast):
+    """A column function that finds the items of one index."""
+    @F.arrow_udf(HITS)
+    def hits(column: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_share", "answer_share"))]))
+        return pa.array(index.value.hits(column), kind)
+
+    return hits
+
+
 def benchmark_hits(text: Column, benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Column:
     """The benchmark items that a text column holds, as an array of HITS."""
     items = benchmark.select(F.col(id_column).cast("long").alias("item_id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
@@ -186,13 +197,7 @@ def benchmark_hits(text: Column, benchmark: DataFrame, id_column: str = "item_id
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted(map(tuple, rows), key=str)))
-
-        @F.arrow_udf(HITS)
-        def hits(column: pa.Array, index=index) -> pa.Array:
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_share", "answer_share"))]))
-            return pa.array(index.value.hits(column), kind)
-
-        found = F.concat(found, hits(text))
+        found = F.concat(found, search_udf(index)(text))
     return found
 
 
