@@ -34,8 +34,10 @@ from workforge.llm.tables import read, stored
 PERCENT = 75
 # Entries of one shingle block, documents hashed together, and documents in one block of a family.
 BLOCK_ENTRIES, BATCH, FAMILY_BLOCK = 2_000_000, 2000, 256
-ENTRIES = "block int, known boolean, docs array<long>, sizes array<long>, counts array<long>, shingles binary, seen binary"
-SHARED = "doc_id long, n_shingles long, shingles array<long>"
+ENTRIES = "block int, known boolean, docs array<long>, counts array<int>, shingles binary, seen binary"
+SHARED = "doc_id long, shingles array<long>"
+# A shingle is known by its block and this many bytes of its hash; a block is small enough for them.
+HASH_BYTES = 5
 
 
 def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,55 +62,71 @@ def incidence(docs: DataFrame, blocks: int, id_column: str = "doc_id", text_colu
     What a batch of documents has more than once is known to be shared: it goes on at once, and its block only
     gets to see it, so that a very frequent shingle comes to its block once from each batch.
     """
-    def row(block: int, known: bool, ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, shingles: np.ndarray, seen: np.ndarray) -> dict:
+    def row(block: int, ids: np.ndarray, docs: np.ndarray, shingles: np.ndarray, seen: np.ndarray | None = None) -> pa.RecordBatch:
         rows, counts = np.unique(docs, return_counts=True)
-        return {"block": block, "known": known, "docs": ids[rows], "sizes": sizes[rows], "counts": counts, "shingles": shingles.tobytes(), "seen": seen.tobytes()}
+        known = seen is None
+        return pa.RecordBatch.from_pylist([{
+            "block": block, "known": known, "docs": ids[rows], "counts": counts, "shingles": shingles.tobytes() if known else packed(shingles),
+            "seen": None if known else packed(seen)}], schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("block", pa.int32()), ("known", pa.bool_()), *((n, pa.list_(pa.int64())) for n in ("docs", "sizes", "counts")),
-                            ("shingles", pa.binary()), ("seen", pa.binary())])
         for number, batch in enumerate(batches_of(batches)):
             sets = [*shingle_sets(batch.column("text"))]
-            ids, sizes = batch.column("doc_id").to_numpy(zero_copy_only=False), np.array([len(s) for s in sets])
-            owners, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            ids, hashes = batch.column("doc_id").to_numpy(zero_copy_only=False), np.concatenate(sets)
+            owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            place = ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+            shingles = place << 8 * HASH_BYTES | (hashes & np.uint64((1 << 8 * HASH_BYTES) - 1)).astype(np.int64)
             order = np.argsort(shingles, kind="stable")
-            same = np.diff(shingles[order]) == 0
+            same = np.diff(shingles[order], prepend=-1, append=-1) == 0
             repeated = np.zeros(len(order), dtype=bool)
-            repeated[order] = np.append(same, False) | np.insert(same, 0, False) if len(order) else False
-            yield pa.RecordBatch.from_pylist([row(number % blocks, True, ids, sizes, owners[repeated], shingles[repeated], shingles[:0])], schema)
-            seen = np.unique(shingles[repeated])
-            owners, shingles = owners[~repeated], shingles[~repeated]
-            place, seen_place = ((x >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32) for x in (shingles, seen))
-            order = np.argsort(place.astype(np.uint32), kind="stable")
-            bounds, seen_bounds = np.searchsorted(place[order], np.arange(blocks + 1)), np.searchsorted(seen_place, np.arange(blocks + 1))
+            repeated[order] = same[:-1] | same[1:]
+            yield row(number % blocks, ids, owners[repeated], shingles[repeated])
+            seen, fresh = np.unique(shingles[repeated]), np.flatnonzero(~repeated)
+            fresh = fresh[np.argsort(place[fresh], kind="stable")]
+            edges = np.arange(blocks + 1)
+            bounds, seen_bounds = np.searchsorted(place[fresh], edges), np.searchsorted(seen, edges << 8 * HASH_BYTES)
             for k in range(blocks):
-                part = order[bounds[k]:bounds[k + 1]]
-                yield pa.RecordBatch.from_pylist([row(k, False, ids, sizes, owners[part], shingles[part], seen[seen_bounds[k]:seen_bounds[k + 1]])], schema)
+                part = fresh[bounds[k]:bounds[k + 1]]
+                yield row(k, ids, owners[part], shingles[part], seen[seen_bounds[k]:seen_bounds[k + 1]])
 
+    schema = pa.schema([("block", pa.int32()), ("known", pa.bool_()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
+                        ("shingles", pa.binary()), ("seen", pa.binary())])
     return (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
             .where("doc_id IS NOT NULL").mapInArrow(cut, ENTRIES))
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """Their hash bytes only, the block being known."""
+    return shingles.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpacked(data: bytes, block: int) -> np.ndarray:
+    wide = np.zeros((len(data) // HASH_BYTES, 8), dtype=np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view("<i8").ravel() | block << 8 * HASH_BYTES
+
+
 def shared_entries(block: pa.Table) -> pa.Table:
     """Of one block, each document's shingles that occur in another document too."""
-    found = []
-    rows = block.select(["known", "docs", "sizes", "counts", "shingles", "seen"]).to_pylist()
-    shingles = [np.frombuffer(r["shingles"], dtype=np.uint64) for r in rows]
-    fresh = [s for r, s in zip(rows, shingles, strict=True) if not r["known"]]
-    ordered = np.sort(np.concatenate([*fresh, *(np.frombuffer(r["seen"], dtype=np.uint64) for r in rows), np.zeros(0, dtype=np.uint64)]))
-    repeated = np.unique(ordered[1:][np.diff(ordered) == 0])
-    for r, own in zip(rows, shingles, strict=True):
-        if not len(own):
+    rows = block.to_pylist()
+    own = [np.frombuffer(r["shingles"], dtype=np.int64) if r["known"] else unpacked(r["shingles"], r["block"]) for r in rows]
+    every = np.sort(np.concatenate([x for r, s in zip(rows, own, strict=True) if not r["known"] for x in (s, unpacked(r["seen"], r["block"]))] or [own[0][:0]]))
+    repeated = np.unique(every[1:][np.diff(every) == 0])
+    found = [pa.table({"doc_id": pa.array([], pa.int64()), "shingles": pa.array([], pa.list_(pa.int64()))})]
+    for r, shingles in zip(rows, own, strict=True):
+        if not len(shingles):
+            continue
+        if r["known"]:
+            keep = np.ones(len(shingles), dtype=bool)
+        elif len(repeated):
+            keep = repeated[np.minimum(np.searchsorted(repeated, shingles), len(repeated) - 1)] == shingles
+        else:
             continue
-        keep = np.ones(len(own), dtype=bool)
-        if not r["known"]:
-            keep = repeated[np.minimum(np.searchsorted(repeated, own), len(repeated) - 1)] == own if len(repeated) else ~keep
         kept = np.add.reduceat(keep, np.cumsum([0, *r["counts"][:-1]]), dtype=np.int64)
         some = np.flatnonzero(kept)
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *kept[some]]), pa.int32()), pa.array(own[keep].view(np.int64)))
-        found.append(pa.table({"doc_id": pa.array(np.array(r["docs"])[some], pa.int64()), "n_shingles": pa.array(np.array(r["sizes"])[some], pa.int64()), "shingles": lists}))
-    empty = pa.table({"doc_id": pa.array([], pa.int64()), "n_shingles": pa.array([], pa.int64()), "shingles": pa.array([], pa.list_(pa.int64()))})
-    return pa.concat_tables([empty, *found])
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *kept[some]]), pa.int32()), pa.array(shingles[keep]))
+        found.append(pa.table({"doc_id": pa.array(np.array(r["docs"])[some], pa.int64()), "shingles": lists}))
+    return pa.concat_tables(found)
 
 
 def needed(size: Column) -> Column:
@@ -120,9 +138,9 @@ def candidates(docs: DataFrame, classes: DataFrame, entries: int) -> DataFrame:
     """Representatives that may link: doc_id, n_shingles and their shared shingles, rare ones first."""
     blocks = max(1, -(-entries // BLOCK_ENTRIES))
     shared = incidence(docs, blocks).groupBy("block").applyInArrow(shared_entries, SHARED)
-    enough = (shared.groupBy("doc_id", "n_shingles").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
-              .where(F.size("shingles") >= needed(F.col("n_shingles")))
-              .join(classes.select("doc_id"), "doc_id", "left_semi"))
+    enough = (shared.groupBy("doc_id").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
+              .join(classes.select("doc_id", "n_shingles"), "doc_id")
+              .where(F.size("shingles") >= needed(F.col("n_shingles"))))
     entry = stored(enough.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle")), "shared-shingles")
     frequent = entry.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     return (entry.join(frequent, "shingle").groupBy("doc_id", "n_shingles")
