@@ -28,14 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.llm.components import components
-from workforge.llm.shingles import shingle_sets
+from workforge.llm.shingles import mix, shingle_sets
 from workforge.llm.tables import read, stored
 
 PERCENT = 75
 # Entries of one shingle block, documents hashed together, and documents in one block of a family.
 BLOCK_ENTRIES, BATCH, FAMILY_BLOCK = 2_000_000, 2000, 256
 ENTRIES = "block int, known boolean, docs array<long>, counts array<int>, shingles binary, seen binary"
-SHARED = "doc_id long, shingles array<long>"
+SHARED = "part int, docs array<long>, counts array<int>, shingles binary"
 # A shingle is known by its block and this many bytes of its hash; a block is small enough for them.
 HASH_BYTES = 5
 
@@ -106,27 +106,38 @@ def unpacked(data: bytes, block: int) -> np.ndarray:
     return wide.view("<i8").ravel() | block << 8 * HASH_BYTES
 
 
-def shared_entries(block: pa.Table) -> pa.Table:
-    """Of one block, each document's shingles that occur in another document too."""
+def shared_entries(block: pa.Table, parts: int) -> pa.Table:
+    """Of one block, each document's shingles that occur in another document too, dealt out by document."""
     rows = block.to_pylist()
     own = [np.frombuffer(r["shingles"], dtype=np.int64) if r["known"] else unpacked(r["shingles"], r["block"]) for r in rows]
     every = np.sort(np.concatenate([x for r, s in zip(rows, own, strict=True) if not r["known"] for x in (s, unpacked(r["seen"], r["block"]))] or [own[0][:0]]))
     repeated = np.unique(every[1:][np.diff(every) == 0])
-    found = [pa.table({"doc_id": pa.array([], pa.int64()), "shingles": pa.array([], pa.list_(pa.int64()))})]
-    for r, shingles in zip(rows, own, strict=True):
-        if not len(shingles):
-            continue
-        if r["known"]:
-            keep = np.ones(len(shingles), dtype=bool)
-        elif len(repeated):
-            keep = repeated[np.minimum(np.searchsorted(repeated, shingles), len(repeated) - 1)] == shingles
-        else:
-            continue
-        kept = np.add.reduceat(keep, np.cumsum([0, *r["counts"][:-1]]), dtype=np.int64)
-        some = np.flatnonzero(kept)
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *kept[some]]), pa.int32()), pa.array(shingles[keep]))
-        found.append(pa.table({"doc_id": pa.array(np.array(r["docs"])[some], pa.int64()), "shingles": lists}))
-    return pa.concat_tables(found)
+    docs, shingles = [own[0][:0]], [own[0][:0]]
+    for r, mine in zip(rows, own, strict=True):
+        keep = np.full(len(mine), r["known"])
+        if len(repeated) and not r["known"]:
+            keep = repeated[np.minimum(np.searchsorted(repeated, mine), len(repeated) - 1)] == mine
+        docs.append(np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"])[keep])
+        shingles.append(mine[keep])
+    docs, shingles = np.concatenate(docs), np.concatenate(shingles)
+    part = mix(docs.view(np.uint64)) % np.uint64(parts)
+    order = np.lexsort((docs, part))
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    found = []
+    for k in np.flatnonzero(np.diff(bounds)):
+        chosen = order[bounds[k]:bounds[k + 1]]
+        ids, counts = np.unique(docs[chosen], return_counts=True)
+        found.append({"part": k, "docs": ids, "counts": counts, "shingles": shingles[chosen].tobytes()})
+    return pa.Table.from_pylist(found, pa.schema([("part", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("shingles", pa.binary())]))
+
+
+def by_document(part: pa.Table) -> pa.Table:
+    """The shingles of one part's documents, each document's together."""
+    rows = part.to_pylist()
+    docs = np.concatenate([np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"]) for r in rows])
+    shingles, order = np.concatenate([np.frombuffer(r["shingles"], dtype=np.int64) for r in rows]), np.argsort(docs, kind="stable")
+    ids, starts = np.unique(docs[order], return_index=True)
+    return pa.table({"doc_id": ids, "shingles": pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(shingles[order]))})
 
 
 def needed(size: Column) -> Column:
@@ -137,8 +148,8 @@ def needed(size: Column) -> Column:
 def candidates(docs: DataFrame, classes: DataFrame, entries: int) -> DataFrame:
     """Representatives that may link: doc_id, n_shingles and their shared shingles, rare ones first."""
     blocks = max(1, -(-entries // BLOCK_ENTRIES))
-    shared = incidence(docs, blocks).groupBy("block").applyInArrow(shared_entries, SHARED)
-    enough = (shared.groupBy("doc_id").agg(F.flatten(F.collect_list("shingles")).alias("shingles"))
+    shared = incidence(docs, blocks).groupBy("block").applyInArrow(lambda block: shared_entries(block, blocks), SHARED)
+    enough = (shared.groupBy("part").applyInArrow(by_document, "doc_id long, shingles array<long>")
               .join(classes.select("doc_id", "n_shingles"), "doc_id")
               .where(F.size("shingles") >= needed(F.col("n_shingles"))))
     entry = stored(enough.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle")), "shared-shingles")
