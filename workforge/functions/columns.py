@@ -129,5 +129,11 @@ def year_boundaries(start: Column, end: Column) -> Column:
 
 
 def utc_wall_time(ts: Column) -> Column:
-    """A zoned timestamp as its wall-clock time in the session zone (UTC in this project)."""
-    return ts.cast("timestamp_ntz")
+    """A zoned timestamp as its wall-clock time in UTC, whatever the session's zone."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a zoned timestamp, whatever the session's zone."""
+    return utc_wall_time(ts).cast("date")

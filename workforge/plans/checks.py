@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from workforge.functions.columns import utc_date
 from workforge.operators import quality as dq
 from workforge.plans.common import check_rows, union_all, workforce
 from workforge.plans.workforce import INPUT_TABLES, KEY, Workforce
@@ -104,7 +105,7 @@ def check_no_future_dates(spark: SparkSession, root: str) -> DataFrame:
     """Active employees hired after their run's date, per loaded delivery."""
     wf = workforce(spark, root, "check_no_future_dates")
     counts = wf.fact.groupBy("delivery_id").agg(
-        dq.after("hire_date", F.to_date("loaded_at")).alias("failing_rows"))
+        dq.after("hire_date", utc_date(F.col("loaded_at"))).alias("failing_rows"))
     out = _per_delivery(counts, wf)
     return out.select("delivery_id", F.col("failing_rows").cast("bigint"), (F.col("failing_rows") == 0).alias("passed"))
 
@@ -207,7 +208,7 @@ def marts_checks(fact: DataFrame, dim: DataFrame, headcount: DataFrame, group: l
         dq.Check("fct_active__salary_non_negative", "Salaries are never negative.",
                  table="fct", measure=lambda: dq.below_zero("salary")),
         dq.Check("fct_active__no_future_hire_dates", "Nobody is hired after the run date.",
-                 table="fct", measure=lambda: dq.after("hire_date", F.to_date("_clock"))),
+                 table="fct", measure=lambda: dq.after("hire_date", utc_date(F.col("_clock")))),
         dq.Check("fct_active__years_of_service_non_negative", "Tenure is never negative.",
                  table="fct", measure=lambda: dq.below_zero("years_of_service")),
         dq.Check("fct_active__department_referential_integrity", "Every fact department is in the dimension.",
@@ -386,7 +387,7 @@ def model_contract_checks(t: dict[str, DataFrame], group: list[str] | None = Non
     non_negative("fct", "years_of_service")
     accepted("fct", "salary_vs_target", SALARY_BANDS)
     checks.append(dq.Check("fct__no_future_hires", "Nobody is hired after the run date.",
-                           table="fct", measure=lambda: dq.after("hire_date", F.to_date("_clock"))))
+                           table="fct", measure=lambda: dq.after("hire_date", utc_date(F.col("_clock")))))
     not_null("dim", "department_sk")
     not_null("dim", "department")
     unique("dim", "department_sk")

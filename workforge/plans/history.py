@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from workforge.functions.columns import utc_wall_time
 from workforge.operators.history import VALID_FROM, VALID_TO, history_as_of
-from workforge.operators.joins import broadcast_if_small
 from workforge.plans.common import workforce
 from workforge.plans.workforce import HISTORY_COLUMNS, KEY
 from workforge.sources.tables import replace_table
@@ -43,7 +42,7 @@ def headcount_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
     matched to the versions whose validity interval contains each run time.
     """
     wf = workforce(spark, root, "headcount_as_of_runs")
-    cal = broadcast_if_small(wf.deliveries.select("delivery_id", utc_wall_time(F.col("run_ts")).alias("_at")))
+    cal = wf.deliveries.select("delivery_id", utc_wall_time(F.col("run_ts")).alias("_at"))
     h = wf.history.where(F.col(VALID_FROM).isNotNull())
     valid = h.join(cal, (F.col(VALID_FROM) <= F.col("_at")) & (F.col(VALID_TO).isNull() | (F.col("_at") < F.col(VALID_TO))))
     w = Window.partitionBy("delivery_id", KEY).orderBy(F.col(VALID_FROM).desc(), F.col(VALID_TO).desc_nulls_first())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.functions.columns import clean_text
-from workforge.operators.joins import broadcast_if_small
 from workforge.plans.common import workforce
 from workforge.plans.workforce import KEY, RAW_COLUMNS
 from workforge.sources import extracts as ex
@@ -80,7 +79,7 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     manifest = ex.source_manifest(t["extract_files"])
     runs = t["deliveries"].select("delivery_id", "run_ts")
     late = manifest.join(runs, "delivery_id").where(F.col("delivered_at") > F.col("run_ts"))
-    calendar = broadcast_if_small(t["deliveries"].select(F.col("run_ts").alias("_later_ts")))
+    calendar = t["deliveries"].select(F.col("run_ts").alias("_later_ts"))
     later = (
         late.join(calendar, (F.col("_later_ts") > F.col("run_ts")) & (F.col("_later_ts") <= F.col("delivered_at")),
                   "left")

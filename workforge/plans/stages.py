@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforge.functions.columns import surrogate_key as hashed_key
+from workforge.functions.columns import utc_date
 from workforge.plans.common import workforce
 from workforge.plans.workforce import INPUT_TABLES, KEY
 from workforge.sources import extracts as ex
@@ -40,8 +42,7 @@ def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
     """The employee surrogate key next to the raw id and e-mail it hashes."""
     wf = workforce(spark, root, "surrogate_key")
-    return wf.raw.select("delivery_id", KEY, "email").join(
-        wf.stg.select("delivery_id", KEY, "employee_sk"), ["delivery_id", KEY])
+    return wf.raw.select("delivery_id", KEY, "email", hashed_key([KEY, "email"]).alias("employee_sk"))
 
 
 def salary_vs_target(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,7 @@ def active_filter(spark: SparkSession, root: str) -> DataFrame:
 def years_of_service(spark: SparkSession, root: str) -> DataFrame:
     """Tenure of every active employee: year boundaries from hire date to the run's date."""
     fact = workforce(spark, root, "years_of_service").fact
-    return fact.select("delivery_id", KEY, "hire_date", F.to_date("loaded_at").alias("as_of"), "years_of_service")
+    return fact.select("delivery_id", KEY, "hire_date", utc_date(F.col("loaded_at")).alias("as_of"), "years_of_service")
 
 
 def high_water_filter(spark: SparkSession, root: str) -> DataFrame:

@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforge.functions.columns import (
-    clean_department, clean_text, salary_band, surrogate_key, utc_wall_time, year_boundaries,
+    clean_department, clean_text, salary_band, surrogate_key, utc_date, utc_wall_time, year_boundaries,
 )
 from workforge.operators.dedup import last_write_order, latest_per_key
 from workforge.operators.history import snapshot_replay
 from workforge.operators.incremental import replay_runs, states_after_each_run
-from workforge.operators.joins import broadcast_if_small
 from workforge.sources import extracts as ex
 from workforge.sources.seeds import typed_targets
 from workforge.sources.tables import load_tables, replace_table
@@ -114,7 +113,7 @@ def active_fact(enriched: DataFrame, clock: DataFrame, salary_floor: float = 0)
     return (
         enriched.where((F.col("is_active") == F.lit(True)) & (F.col("salary") >= F.lit(salary_floor)))
         .join(run, "delivery_id")
-        .withColumn("years_of_service", year_boundaries(F.col("hire_date"), F.to_date("loaded_at")))
+        .withColumn("years_of_service", year_boundaries(F.col("hire_date"), utc_date(F.col("loaded_at"))))
         .select("delivery_id", *FACT_COLUMNS)
     )
 
@@ -182,8 +181,8 @@ class Workforce:
 
     @cached_property
     def target_lookup(self) -> DataFrame:
-        """Targets keyed by the cleaned department name, broadcast after a size check."""
-        return broadcast_if_small(target_lookup(self.targets))
+        """Targets keyed by the cleaned department name."""
+        return target_lookup(self.targets)
 
     # -- ingestion ------------------------------------------------------------
     @cached_property
@@ -220,8 +219,7 @@ class Workforce:
         """Landed records of every file that passed its contract (written once per run)."""
         root = f"{self.workspace}/landing"
         valid = self.manifest.join(self.ok_files.select("file_id"), "file_id", "left_semi")
-        # Small inputs are spread by file, so each landed file is written by one task.
-        tagged = ex.tag_lineage(ex.scan_extracts(valid, self.lines, spread_by=("file_id",)), self.deliveries)
+        tagged = ex.tag_lineage(ex.scan_extracts(valid, self.lines), self.deliveries)
         ex.land_extracts(tagged, root)
         return ex.read_landed(self.spark, root, self.ok_files)
 

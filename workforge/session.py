@@ -59,11 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def run_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's stored tables, under the cluster's checkpoint folder.
 
-    Every call returns a new folder, so runs never see each other's leftovers. When
-    the session names no checkpoint folder (a local session), one is created first.
+    Every call returns a new folder, so runs never see each other's leftovers. A local
+    session without that setting gets a new folder; a cluster needs the setting.
     """
     root = checkpoint_root(spark)
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="workforge-")
         log.warning("spark.checkpoint.dir is unset; using %s, which suits a single machine only", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -17,10 +17,9 @@ from pyspark.sql.types import (
     LongType, StringType, StructField, StructType, TimestampType, IntegerType,
 )
 
-from workforge.operators.partitioning import spread
 from workforge.functions.columns import (
     NULL_TOKENS, field_by_name, glob_to_regex, header_names, null_if_token,
-    region_from_file_name, unquoted_fields,
+    region_from_file_name, unquoted_fields, utc_date,
 )
 
 # The columns every employee extract must carry, in the order the raw table keeps them.
@@ -32,6 +31,8 @@ OPTIONAL_COLUMNS: tuple[str, ...] = ("cost_center", "remarks")
 EXTRACT_COLUMNS: tuple[str, ...] = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
 # File names the load picks up (case-sensitive, any run of characters for ``*``).
 EXTRACT_PATTERN = "employees_*.csv"
+# Consecutive records of one file that are parsed together.
+RECORDS_PER_TASK = 20_000
 
 # Contract verdicts, in the order they are tested.
 STATUS_MISSING_COLUMNS = "missing_columns"
@@ -58,15 +59,15 @@ def source_manifest(files: DataFrame, pattern: str = EXTRACT_PATTERN) -> DataFra
     )
 
 
-def split_records(manifest: DataFrame, lines: DataFrame, spread_by: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+def split_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Each record of a discovered file with its raw fields and its file's header names.
 
-    ``spread_by`` names the columns small inputs are spread on before parsing (see
-    :func:`workforge.operators.partitioning.spread`).
+    Records are dealt out by file and run of ``RECORDS_PER_TASK``, so a large file is parsed
+    and landed by many tasks.
     """
     files = manifest.select("file_id", "delivery_id", "folder", "file_name", "region", "header")
     return (
-        spread(lines, *spread_by).join(files, "file_id")
+        lines.repartition("file_id", F.floor(F.col("line_no") / RECORDS_PER_TASK)).join(files, "file_id")
         .select(
             "file_id", "line_no", "delivery_id", "folder", "file_name", "region",
             unquoted_fields("line").alias("_fields"),
@@ -77,15 +78,14 @@ def split_records(manifest: DataFrame, lines: DataFrame, spread_by: Sequence[str
 
 def scan_extracts(manifest: DataFrame, lines: DataFrame,
                   columns: Sequence[str] = EXTRACT_COLUMNS,
-                  null_tokens: Sequence[str] = NULL_TOKENS,
-                  spread_by: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+                  null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per record of a discovered file, every column a string bound by header name.
 
     Values stay as written except that missing-value tokens become NULL; a column
     the file's header lacks is NULL. File context columns (delivery, folder, file
     name, region) are kept for lineage.
     """
-    records = split_records(manifest, lines, spread_by)
+    records = split_records(manifest, lines)
     return records.select(
         "file_id", "line_no", "delivery_id", "folder", "file_name", "region",
         *[null_if_token(field_by_name(F.col("_fields"), F.col("_names"), c), null_tokens).alias(c)
@@ -167,7 +167,7 @@ def delivery_status(deliveries: DataFrame, contract: DataFrame) -> DataFrame:
         .withColumn("load_seq", F.when(F.col("loaded"), F.row_number().over(loaded_order)))
         .withColumn("prev_loaded_id", F.when(F.col("loaded"), F.lag("delivery_id").over(loaded_order)))
         .withColumn("next_loaded_id", F.when(F.col("loaded"), F.lead("delivery_id").over(loaded_order)))
-        .withColumn("as_of", F.to_date("run_ts"))
+        .withColumn("as_of", utc_date(F.col("run_ts")))
     )
 
 
