@@ -7,6 +7,8 @@ recorded as failed (``-1``) while the rest still run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from workforge.plans.common import check_rows, union_all, workforce
 from workforge.plans.workforce import INPUT_TABLES, KEY, Workforce
 from workforge.sources.tables import append_table, load_tables, register_views, table_inventory
 
+log = logging.getLogger(__name__)
+
 SALARY_BANDS = ("above_target", "below_target", "no_target")
 FLAG_VALUES = ("true", "false")
 FRESHNESS_HOURS = 24
@@ -124,7 +128,8 @@ def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Whether the stored incremental fact's latest load time is within 24 hours of each run's clock."""
     wf = workforce(spark, root, "check_freshness")
-    newest = wf.fact_states.groupBy("delivery_id").agg(F.max("loaded_at").alias("last_loaded_at"))
+    held = wf.fact_replay.groupBy("_from_seq", "_until_seq").agg(F.max("loaded_at").alias("loaded_at"))
+    newest = wf.over_states(held).groupBy("delivery_id").agg(F.max("loaded_at").alias("last_loaded_at"))
     runs = wf.loaded.select("delivery_id", "run_ts")
     out = runs.join(newest, "delivery_id", "left")
     limit = F.col("run_ts") - F.make_dt_interval(hours=F.lit(FRESHNESS_HOURS))
@@ -255,16 +260,16 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def severity_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Per run, whether the suite's results block (raise), only warn, or pass."""
+    """Per run, whether the suite's results block (raise), only warn, or pass, after they are recorded."""
     wf = workforce(spark, root, "severity_gate")
-    return dq.severity_gate(_full_refresh_suite(spark, wf), ["delivery_id"])
+    return dq.severity_gate(record_and_enforce(wf, _full_refresh_suite(spark, wf)), ["delivery_id"])
 
 
 def verify_quality(spark: SparkSession, root: str) -> DataFrame:
     """The ten checks over the stored marts after each build (incremental fact, rebuilt dimension,
-    headcount from the stored fact)."""
+    headcount from the stored fact), recorded and audited before any run's gate raises."""
     wf = workforce(spark, root, "verify_quality")
-    return _stored_marts_suite(spark, wf).select(*SUITE_COLUMNS)
+    return record_and_enforce(wf, _stored_marts_suite(spark, wf)).select(*SUITE_COLUMNS)
 
 
 def audit_run_id(delivery_id: Column, clock: Column) -> Column:
@@ -272,30 +277,55 @@ def audit_run_id(delivery_id: Column, clock: Column) -> Column:
     return F.format_string("quality__%d__%s", delivery_id, F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss"))
 
 
-def audit_trail(spark: SparkSession, root: str) -> DataFrame:
-    """The audit table after appending one summary row per loaded delivery (existing rows kept)."""
-    wf = workforce(spark, root, "audit_trail")
+def append_audit(wf: Workforce, results: DataFrame) -> str:
+    """Append one summary row per run to a copy of the audit table; returns its path."""
     path = f"{wf.workspace}/check_runs"
     append_table(wf.tables["check_runs"], path)
-    report = dq.quality_report(_full_refresh_suite(spark, wf), ["delivery_id"])
-    clock = wf.loaded.select("delivery_id", "run_ts")
-    rows = dq.audit_rows(report.join(clock, "delivery_id"), audit_run_id(F.col("delivery_id"), F.col("run_ts")),
-                         F.col("run_ts"))
+    report = dq.quality_report(results, ["delivery_id"]).join(wf.loaded.select("delivery_id", "run_ts"), "delivery_id")
+    rows = dq.audit_rows(report, audit_run_id(F.col("delivery_id"), F.col("run_ts")), F.col("run_ts"))
     append_table(rows.orderBy("generated_at"), path)
-    return spark.read.parquet(path)
+    return path
+
+
+def record_and_enforce(wf: Workforce, results: DataFrame) -> DataFrame:
+    """Store every result and each run's audit row, then raise per run on failed error checks.
+
+    A blocked run is logged here and the next one is judged, as in the daily job. Returns the stored results.
+    """
+    recorded = wf.stored("quality_results", results)
+    append_audit(wf, recorded)
+    for gate in dq.severity_gate(recorded, ["delivery_id"]).orderBy("delivery_id").collect():  # one row per run
+        try:
+            dq.enforce_gate(gate["verdict"], gate["blocking"], gate["warned"], context=f"delivery {gate['delivery_id']}")
+        except dq.DataQualityError as exc:
+            log.error("quality gate: %s", exc)
+    return recorded
+
+
+def audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """The audit table after appending one summary row per loaded delivery (existing rows kept)."""
+    wf = workforce(spark, root, "audit_trail")
+    return spark.read.parquet(append_audit(wf, _full_refresh_suite(spark, wf)))
+
+
+def mart_rows(wf: Workforce) -> dict[str, DataFrame]:
+    """Rows (``failing_rows``) of the three marts after each run, by ``delivery_id``."""
+    count, runs = F.count(F.lit(1)).alias("failing_rows"), ["_from_seq", "_until_seq"]
+    fact = wf.over_states(wf.fact_replay.groupBy(*runs).agg(count))
+    months = wf.fact_replay.select(*runs, F.trunc("hire_date", "month").alias("hired_month"), "department").distinct()
+    return {
+        "fct_employees_active": fact.groupBy("delivery_id").agg(F.sum("failing_rows").alias("failing_rows")),
+        "dim_departments": wf.dim.groupBy("delivery_id").agg(count),
+        "fct_employee_headcount_monthly": wf.over_states(months).distinct().groupBy("delivery_id").agg(count),
+    }
 
 
 def publish_gates(spark: SparkSession, root: str) -> DataFrame:
     """Row counts gating each build: the raw table before it, the three marts after it."""
     wf = workforce(spark, root, "publish_gates")
     parts = []
-    for stage, table, df in [
-        ("before", "raw_employees", wf.raw),
-        ("after", "fct_employees_active", wf.fact_states),
-        ("after", "dim_departments", wf.dim),
-        ("after", "fct_employee_headcount_monthly", wf.state_headcount),
-    ]:
-        counts = df.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("failing_rows"))
+    raw = wf.raw.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("failing_rows"))
+    for stage, table, counts in [("before", "raw_employees", raw), *(("after", *mart) for mart in mart_rows(wf).items())]:
         counts = _per_delivery(counts, wf).select(
             "delivery_id", F.lit(stage).alias("stage"), F.lit(table).alias("table_name"),
             F.col("failing_rows").cast("bigint").alias("row_count"))
@@ -307,9 +337,7 @@ def transform_employees(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the four stored tables after each daily build."""
     wf = workforce(spark, root, "transform_employees")
     parts = []
-    for table, df in [("fct_employees_active", wf.fact_states), ("dim_departments", wf.dim),
-                      ("fct_employee_headcount_monthly", wf.state_headcount)]:
-        counts = df.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("failing_rows"))
+    for table, counts in mart_rows(wf).items():
         parts.append(_per_delivery(counts, wf).select(
             "delivery_id", F.lit(table).alias("table_name"), F.col("failing_rows").cast("bigint").alias("row_count")))
     opened = wf.history_versions.groupBy(F.col("opened_seq").alias("load_seq")).agg(F.count(F.lit(1)).alias("_n"))
@@ -403,11 +431,11 @@ def model_contracts(spark: SparkSession, root: str) -> DataFrame:
     """The 36 build-time model tests over each loaded delivery's full-refresh models.
 
     Tests on the department targets do not depend on the delivery: they run once and
-    are reported for every delivery. The history test reads every version opened up
-    to each run.
+    are reported for every delivery. The history's one test counts the versions without an
+    id opened up to each run, so only those are copied to the later runs.
     """
     wf = workforce(spark, root, "model_contracts")
-    versions = wf.history_versions.withColumn(
+    versions = wf.history_versions.where(F.col(KEY).isNull()).withColumn(
         "load_seq", F.explode(F.sequence(F.col("opened_seq"), wf.last_load_seq)))
     snp = versions.join(wf.loaded.select("delivery_id", "load_seq"), "load_seq")
     tables = {

@@ -9,17 +9,13 @@ from workforge.functions.columns import utc_wall_time
 from workforge.operators.history import VALID_FROM, VALID_TO, history_as_of
 from workforge.plans.common import workforce
 from workforge.plans.workforce import HISTORY_COLUMNS, KEY
-from workforge.sources.tables import replace_table
 
 AS_OF_DEFAULT = "2025-12-01 00:00:00"
 
 
 def scd2_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The employee history replayed through every loaded delivery, stored with its run provenance."""
-    wf = workforce(spark, root, "scd2_snapshot")
-    path = f"{wf.workspace}/snp_employees"
-    replace_table(wf.history_versions, path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return workforce(spark, root, "scd2_snapshot").history
 
 
 def scd2_hard_deletes(spark: SparkSession, root: str) -> DataFrame:
@@ -38,14 +34,43 @@ def scd2_as_of(spark: SparkSession, root: str, ts: str = AS_OF_DEFAULT) -> DataF
 def headcount_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
     """Active headcount by department at every delivery's run time, read from the final history.
 
-    The calendar (one row per scheduled run) is broadcast after a size check and
-    matched to the versions whose validity interval contains each run time.
+    The calendar (one entry per scheduled run) tells each version the runs it is valid at. Versions of
+    employees whose versions never overlap are counted by department and runs first, and only
+    these totals are spread over the runs; where versions overlap, the latest one is chosen run by run.
     """
     wf = workforce(spark, root, "headcount_as_of_runs")
-    cal = wf.deliveries.select("delivery_id", utc_wall_time(F.col("run_ts")).alias("_at"))
-    h = wf.history.where(F.col(VALID_FROM).isNotNull())
-    valid = h.join(cal, (F.col(VALID_FROM) <= F.col("_at")) & (F.col(VALID_TO).isNull() | (F.col("_at") < F.col(VALID_TO))))
-    w = Window.partitionBy("delivery_id", KEY).orderBy(F.col(VALID_FROM).desc(), F.col(VALID_TO).desc_nulls_first())
-    one = valid.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
-    return one.where(F.col("is_active") == F.lit(True)).groupBy("delivery_id", "department").agg(
-        F.count_distinct(KEY).cast("bigint").alias("active"))
+    clock = F.struct(utc_wall_time(F.col("run_ts")).alias("at"), "delivery_id")
+    calendar = wf.deliveries.agg(F.array_sort(F.collect_list(clock))).scalar()
+    start, end = F.col(VALID_FROM), F.coalesce(VALID_TO, F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
+    earlier = Window.partitionBy(KEY).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    versions = (
+        wf.history.withColumn("_calendar", calendar)
+        .withColumn("_runs", F.filter("_calendar", lambda run: (start <= run["at"]) & (run["at"] < end)))
+        .where(F.size("_runs") > 0)
+        .withColumn("_overlaps", F.coalesce(F.max(end).over(earlier) > start, F.lit(False)))
+        .withColumn("_overlaps", F.max("_overlaps").over(Window.partitionBy(KEY)))
+    )
+    active = F.col("is_active") == F.lit(True)
+    single = (versions.where(~F.col("_overlaps") & active).groupBy("department", "_runs").agg(F.count(KEY).alias("n"))
+              .select(F.explode("_runs.delivery_id").alias("delivery_id"), "department", "n"))
+    latest = Window.partitionBy("delivery_id", KEY).orderBy(start.desc(), F.col(VALID_TO).desc_nulls_first())
+    chosen = (versions.where("_overlaps").withColumn("delivery_id", F.explode("_runs.delivery_id"))
+              .withColumn("_rank", F.row_number().over(latest)).where((F.col("_rank") == 1) & active)
+              .groupBy("delivery_id", "department").agg(F.count(KEY).alias("n")))
+    return single.unionByName(chosen).groupBy("delivery_id", "department").agg(F.sum("n").cast("bigint").alias("active"))
+
+
+def history_changes_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Versions that each loaded delivery's run opened, closed by an update and closed by a delete.
+
+    A version opened by one run and closed by another counts in both; a run that changed nothing has zeros.
+    """
+    wf = workforce(spark, root, "history_changes_by_run")
+    versions = wf.history_versions
+    opened = versions.groupBy(F.col("opened_seq").alias("load_seq")).agg(F.count(F.lit(1)).alias("opened"))
+    closed = versions.groupBy(F.col("closed_seq").alias("load_seq")).agg(
+        F.count_if(F.col("closed_by") == "update").alias("closed_by_update"),
+        F.count_if(F.col("closed_by") == "delete").alias("closed_by_delete"))
+    runs = wf.loaded.select("delivery_id", "load_seq").join(opened, "load_seq", "left").join(closed, "load_seq", "left")
+    return runs.select("delivery_id", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                        for c in ("opened", "closed_by_update", "closed_by_delete")))

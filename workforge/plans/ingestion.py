@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.functions.columns import clean_text
 from workforge.plans.common import workforce
-from workforge.plans.workforce import KEY, RAW_COLUMNS
+from workforge.plans.workforce import KEY, RAW_COLUMNS, Workforce
 from workforge.sources import extracts as ex
 from workforge.sources.seeds import typed_targets
 from workforge.sources.tables import load_tables, replace_table
 
+log = logging.getLogger(__name__)
+
 # Relative error of the distinct-count sketches: at 1% the estimates stay within
 # 5% of the exact count in well over 99% of groups.
 SKETCH_RSD = 0.01
@@ -47,13 +51,22 @@ def parquet_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_employees(spark: SparkSession, root: str) -> DataFrame:
-    """The raw employee table of every loaded delivery: the latest record per employee."""
-    return workforce(spark, root, "ingest_employees").raw
+    """The raw employee table of every loaded delivery: the latest record per employee.
+
+    Each load's summary (rows kept, rows collapsed, regions) is logged.
+    """
+    wf = workforce(spark, root, "ingest_employees")
+    for load in _summary(wf).collect():  # one row per delivery
+        log.info("delivery %s: %s rows loaded, %s collapsed, regions %s", *load)
+    return wf.raw
 
 
 def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded delivery: rows kept, rows collapsed as duplicates, regions read."""
-    wf = workforce(spark, root, "ingestion_summary")
+    return _summary(workforce(spark, root, "ingestion_summary"))
+
+
+def _summary(wf: Workforce) -> DataFrame:
     loaded = wf.raw.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     scanned = (
         wf.contract.join(wf.loaded.select("delivery_id"), "delivery_id", "left_semi")
@@ -79,13 +92,9 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     manifest = ex.source_manifest(t["extract_files"])
     runs = t["deliveries"].select("delivery_id", "run_ts")
     late = manifest.join(runs, "delivery_id").where(F.col("delivered_at") > F.col("run_ts"))
-    calendar = t["deliveries"].select(F.col("run_ts").alias("_later_ts"))
-    later = (
-        late.join(calendar, (F.col("_later_ts") > F.col("run_ts")) & (F.col("_later_ts") <= F.col("delivered_at")),
-                  "left")
-        .groupBy("delivery_id", "file_id", "folder", "file_name", "delivered_at", "run_ts")
-        .agg(F.count("_later_ts").alias("later_runs"))
-    )
+    # The calendar has one entry per scheduled run.
+    later = late.withColumn("_calendar", t["deliveries"].agg(F.collect_list("run_ts")).scalar()).withColumn(
+        "later_runs", F.size(F.filter("_calendar", lambda at: (at > F.col("run_ts")) & (at <= F.col("delivered_at")))))
     delay = F.floor((F.unix_micros("delivered_at") - F.unix_micros("run_ts")) / F.lit(1_000_000))
     return later.select("delivery_id", "file_id", "folder", "file_name",
                         delay.cast("bigint").alias("delay_seconds"), F.col("later_runs").cast("bigint"))

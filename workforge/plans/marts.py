@@ -172,3 +172,48 @@ def surrogate_key_drift(spark: SparkSession, root: str) -> DataFrame:
     return both.select("delivery_id", KEY, F.col("p_employee_sk").alias("old_sk"),
                        F.col("d_employee_sk").alias("new_sk"),
                        F.col("p_email").eqNullSafe(F.col("d_email")).alias("same_clean_email"))
+
+
+def employee_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each loaded delivery's employee changes as inserts, updates and deletes, for systems that follow the table.
+
+    The first delivery inserts everyone; unchanged employees have no row. The feed is stored by delivery, and
+    publishing a delivery again replaces its changes.
+    """
+    wf = workforce(spark, root, "employee_change_feed")
+    prev = wf.with_next_run(wf.stg).select("delivery_id", KEY, F.struct(*COMPARED).alias("p"))
+    both = prev.join(wf.stg.select("delivery_id", KEY, F.struct(*COMPARED).alias("d")), ["delivery_id", KEY], "full_outer")
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(f"p.{c}").eqNullSafe(F.col(f"d.{c}")), F.lit(c)) for c in sorted(COMPARED))))
+    op = F.when(F.col("p").isNull(), "insert").when(F.col("d").isNull(), "delete").otherwise("update")
+    feed = (
+        both.withColumn("op", op)
+        .withColumn("changed", F.when(F.col("op") == "update", differing).otherwise(F.array().cast("array<string>")))
+        .where((F.col("op") != "update") | (F.size("changed") > 0))
+        .select("delivery_id", KEY, "op", "d.*", "changed")
+    )
+    path = f"{wf.workspace}/employee_changes"
+    replace_table(feed, path, ["delivery_id"])
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
+def headcount_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """From one loaded delivery to the next, each department's active headcount by joiners, leavers and moves."""
+    wf = workforce(spark, root, "headcount_bridge")
+    prev, cur = _pairs(wf, ["is_active", "department"])
+    moves = (
+        prev.where("p_is_active").join(cur.where("d_is_active"), ["delivery_id", KEY], "full_outer")
+        .groupBy("delivery_id", "p_department", "d_department").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("department", F.explode(F.array_distinct(F.array_compact(F.array("p_department", "d_department")))))
+    )
+    before, now = (F.col(c).eqNullSafe(F.col("department")) for c in ("p_department", "d_department"))
+    kinds = {
+        "opening": before,
+        "joiners": now & F.col("p_department").isNull(),
+        "moved_in": now & ~before & F.col("p_department").isNotNull(),
+        "leavers": before & F.col("d_department").isNull(),
+        "moved_out": before & ~now & F.col("d_department").isNotNull(),
+        "closing": now,
+    }
+    return moves.groupBy("delivery_id", "department").agg(
+        *(F.sum(F.when(kind, F.col("n")).otherwise(0)).cast("bigint").alias(name) for name, kind in kinds.items()))

@@ -191,7 +191,8 @@ class Workforce:
 
     @cached_property
     def scan(self) -> DataFrame:
-        return ex.scan_extracts(self.manifest, self.lines)
+        """Every record of the discovered files, split once and stored; the contract and the landing read it."""
+        return self.stored("records", ex.scan_extracts(self.manifest, self.lines))
 
     @cached_property
     def contract(self) -> DataFrame:
@@ -218,9 +219,8 @@ class Workforce:
     def landed(self) -> DataFrame:
         """Landed records of every file that passed its contract (written once per run)."""
         root = f"{self.workspace}/landing"
-        valid = self.manifest.join(self.ok_files.select("file_id"), "file_id", "left_semi")
-        tagged = ex.tag_lineage(ex.scan_extracts(valid, self.lines), self.deliveries)
-        ex.land_extracts(tagged, root)
+        valid = self.scan.join(self.ok_files.select("file_id"), "file_id", "left_semi")
+        ex.land_extracts(ex.tag_lineage(valid, self.deliveries), root)
         return ex.read_landed(self.spark, root, self.ok_files)
 
     def _parsed(self, rows: DataFrame) -> DataFrame:
@@ -306,6 +306,13 @@ class Workforce:
             .select(F.col("_state_id").alias("delivery_id"), *FACT_COLUMNS)
         )
 
+    def over_states(self, held: DataFrame) -> DataFrame:
+        """Totals grouped by the runs that wrote and replaced their rows (``_from_seq``, ``_until_seq``),
+        once for each run whose state holds them: small totals are copied, not the fact's rows."""
+        runs = self.loaded.select(F.col("load_seq").alias("state_seq"), "delivery_id")
+        return states_after_each_run(held, self.last_load_seq).join(runs, "state_seq").drop(
+            "state_seq", "_from_seq", "_until_seq")
+
     @cached_property
     def fact_final(self) -> DataFrame:
         return self.fact_replay.where(F.col("_until_seq").isNull()).select(*FACT_COLUMNS)
