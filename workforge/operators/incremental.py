@@ -67,7 +67,7 @@ def upsert_by_group(target: DataFrame, source: DataFrame, keys: Sequence[str], g
 
 
 def replay_runs(snapshots: DataFrame, seq: str, keys: Sequence[str], ts: str,
-                default: str = DEFAULT_MARK) -> DataFrame:
+                default: str = DEFAULT_MARK, full_run: int | None = None) -> DataFrame:
     """Replay an incrementally maintained table over runs 1..n in one plan.
 
     ``snapshots`` holds the model's full output of every run, labelled ``seq``. Run 1
@@ -77,25 +77,28 @@ def replay_runs(snapshots: DataFrame, seq: str, keys: Sequence[str], ts: str,
     found without iterating. Returns the applied delta rows with ``_from_seq`` (run
     that wrote them) and ``_until_seq`` (first later run that replaced their key, NULL
     if none): a row is in the state after run k when ``_from_seq <= k < _until_seq``.
+    The run ``full_run`` stores its whole output and nothing older stays.
     """
     keys = list(keys)
     ts_type = snapshots.schema[ts].dataType.simpleString()
     per_run = snapshots.groupBy(seq).agg(F.max(ts).alias("_run_max"))
-    # One row per run: the mark before run k is the greatest run maximum before k.
-    runs = Window.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_run.select(
-        seq, F.coalesce(F.max("_run_max").over(runs), F.lit(default).cast(ts_type)).alias("_mark")
+    refilled = F.lit(False) if full_run is None else F.col(seq) >= full_run
+    # One row per run: the mark before run k is the greatest run maximum before k, since the table was last filled whole.
+    runs = Window.partitionBy("_refilled").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_run.withColumn("_refilled", refilled).select(
+        seq, "_refilled", F.coalesce(F.max("_run_max").over(runs), F.lit(default).cast(ts_type)).alias("_mark")
     )
-    marks = marks.withColumn("_first", F.col(seq) == 1)
+    marks = marks.withColumn("_first", (F.col(seq) == 1) | (F.col(seq) == F.lit(full_run)) if full_run else F.col(seq) == 1)
     delta = (
         snapshots.join(marks, seq)
         .where(F.col("_first") | (F.col(ts) > F.col("_mark")))
         .drop("_mark", "_first")
     )
-    later = Window.partitionBy(*keys).orderBy(seq).rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys, "_refilled").orderBy(seq).rangeBetween(1, Window.unboundedFollowing)
     return (
         delta.withColumn("_from_seq", F.col(seq))
-        .withColumn("_until_seq", F.min(seq).over(later))
+        .withColumn("_until_seq", F.coalesce(F.min(seq).over(later), F.when(~F.col("_refilled"), F.lit(full_run).cast("int"))))
+        .drop("_refilled")
     )
 
 

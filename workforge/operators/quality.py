@@ -195,8 +195,7 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
     for c in checks:
         if c.measure is not None:
             by_table.setdefault(c.table, []).append(c)
-    types = {g: groups.schema[g].dataType for g in group}
-    if fuse and _evaluate_in_one_plan(spark, checks, by_table, tables, group, types, group_keys, counts):
+    if fuse and _evaluate_in_one_plan(checks, tables, group, group_keys, counts):
         by_table = {}
     for table, rule_checks in by_table.items():
         if fuse:
@@ -245,8 +244,41 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], tables: Mapping[str,
     return spark.createDataFrame(rows, schema)
 
 
-def _evaluate_in_one_plan(spark: SparkSession, checks: Sequence[Check], by_table: Mapping[str, list[Check]],
-                          tables: Mapping[str, DataFrame], group: list[str], types: Mapping[str, object],
+def failing_counts(checks: Sequence[Check], tables: Mapping[str, DataFrame], group: Sequence[str] = ()) -> DataFrame | None:
+    """All row rules and frame checks as one plan: group..., check_name, failing_rows, _all_groups.
+
+    Rules on one table share one aggregate. A check on a table without the group columns has NULL groups and
+    ``_all_groups`` set. Groups without a row in a table are missing. None without such checks.
+    """
+    group = list(group)
+    by_table: dict[str, list[Check]] = {}
+    for c in checks:
+        if c.measure is not None:
+            by_table.setdefault(c.table, []).append(c)
+    parts: list[DataFrame] = []
+    for table, rule_checks in by_table.items():
+        df = tables[table]
+        aggs = [c.measure().cast("bigint").alias(f"_m{i}") for i, c in enumerate(rule_checks)]
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(c.name).alias("check_name"), F.col(f"_m{i}").alias("failing_rows"))
+            for i, c in enumerate(rule_checks)]))
+        agg = df.groupBy(*group).agg(*aggs) if all(g in df.columns for g in group) else df.agg(*aggs)
+        parts.append(agg.select(*[g for g in group if g in agg.columns], cells.alias("_c")).select("*", "_c.*").drop("_c"))
+    for c in checks:
+        if c.frame is not None:
+            parts.append(c.frame().withColumn("check_name", F.lit(c.name)))
+    union = None
+    types = {g: p.schema[g].dataType for p in parts for g in group if g in p.columns}
+    for part in parts:
+        grouped = all(g in part.columns for g in group)
+        keys = [(F.col(g) if grouped else F.lit(None)).cast(types.get(g, "string")).alias(g) for g in group]
+        part = part.select(*keys, "check_name", F.col("failing_rows").cast("bigint").alias("failing_rows"),
+                           F.lit(not grouped).alias("_all_groups"))
+        union = part if union is None else union.unionByName(part)
+    return union
+
+
+def _evaluate_in_one_plan(checks: Sequence[Check], tables: Mapping[str, DataFrame], group: list[str],
                           group_keys: list[tuple], counts: dict) -> bool:
     """Evaluate all row rules and frame checks as one union, collected once.
 
@@ -254,37 +286,11 @@ def _evaluate_in_one_plan(spark: SparkSession, checks: Sequence[Check], by_table
     caller then evaluates the checks one by one to isolate the failure. SQL checks are
     left to the caller.
     """
-    out_cols = [*group, "check_name", "failing_rows", "_all_groups"]
-    parts: list[DataFrame] = []
     try:
-        for table, rule_checks in by_table.items():
-            df = tables[table]
-            grouped = all(g in df.columns for g in group)
-            aggs = [c.measure().cast("bigint").alias(f"_m{i}") for i, c in enumerate(rule_checks)]
-            agg = df.groupBy(*group).agg(*aggs) if grouped else df.agg(*aggs)
-            cells = F.explode(F.array(*[
-                F.struct(F.lit(c.name).alias("check_name"), F.col(f"_m{i}").alias("failing_rows"))
-                for i, c in enumerate(rule_checks)]))
-            keys = [F.col(g).cast(types[g]).alias(g) if grouped else F.lit(None).cast(types[g]).alias(g)
-                    for g in group]
-            parts.append(agg.select(*keys, cells.alias("_c"), F.lit(not grouped).alias("_all_groups"))
-                         .select(*group, "_c.check_name", "_c.failing_rows", "_all_groups"))
-        for c in checks:
-            if c.frame is None:
-                continue
-            frame = c.frame()
-            grouped = all(g in frame.columns for g in group)
-            keys = [F.col(g).cast(types[g]).alias(g) if grouped else F.lit(None).cast(types[g]).alias(g)
-                    for g in group]
-            parts.append(frame.select(*keys, F.lit(c.name).alias("check_name"),
-                                      F.col("failing_rows").cast("bigint").alias("failing_rows"),
-                                      F.lit(not grouped).alias("_all_groups")))
-        if not parts:
+        union = failing_counts(checks, tables, group)
+        if union is None:
             return False
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part, allowMissingColumns=False)
-        rows = union.select(*out_cols).collect()
+        rows = union.collect()
     except Exception as exc:
         log.warning("checks could not run as one plan, running them one by one: %s", exc)
         return False

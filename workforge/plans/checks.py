@@ -16,7 +16,7 @@ from workforge.functions.columns import utc_date
 from workforge.operators import quality as dq
 from workforge.plans.common import check_rows, union_all, workforce
 from workforge.plans.workforce import INPUT_TABLES, KEY, Workforce
-from workforge.sources.tables import append_table, load_tables, register_views, table_inventory
+from workforge.sources.tables import append_table, load_tables, register_views, replace_table, table_inventory
 
 log = logging.getLogger(__name__)
 
@@ -371,7 +371,8 @@ def model_contract_checks(t: dict[str, DataFrame], group: list[str] | None = Non
 
     As in the model declarations, ``unique``, ``relationships`` and accepted-value
     tests skip NULLs. ``t`` maps raw, targets, stg, enriched, fct (with ``_clock``),
-    dim, headcount and snp to their frames; ``group`` evaluates them per group.
+    dim, headcount and snp to their frames, and may lack those whose tests won't run;
+    ``group`` evaluates them per group.
     """
     group = list(group or [])
     checks: list[dq.Check] = []
@@ -382,7 +383,7 @@ def model_contract_checks(t: dict[str, DataFrame], group: list[str] | None = Non
 
     def unique(table: str, column: str) -> None:
         checks.append(dq.Check(f"{table}__{column}__unique", f"{column} identifies a row of {table}.",
-                               frame=lambda c=column, df=t[table]: dq.duplicate_keys(df, c, group, ignore_nulls=True)))
+                               frame=lambda c=column, df=t.get(table): dq.duplicate_keys(df, c, group, ignore_nulls=True)))
 
     def non_negative(table: str, column: str) -> None:
         checks.append(dq.Check(f"{table}__{column}__non_negative", f"{column} is never negative in {table}.",
@@ -390,7 +391,7 @@ def model_contract_checks(t: dict[str, DataFrame], group: list[str] | None = Non
 
     def accepted(table: str, column: str, values) -> None:
         checks.append(dq.Check(f"{table}__{column}__accepted_values", f"{column} takes only its listed values.",
-                               frame=lambda c=column, df=t[table]: dq.values_outside(df, c, values, group)))
+                               frame=lambda c=column, df=t.get(table): dq.values_outside(df, c, values, group)))
 
     for c in ("employee_id", "email", "updated_at"):
         not_null("raw", c)
@@ -427,21 +428,52 @@ def model_contract_checks(t: dict[str, DataFrame], group: list[str] | None = Non
     return checks
 
 
+# Stored names of the tables in the declared tests.
+TESTED_TABLES = {
+    "raw": "raw_employees", "targets": "department_targets", "stg": "stg_employees", "enriched": "int_employees_enriched",
+    "fct": "fct_employees_active", "dim": "dim_departments", "headcount": "fct_employee_headcount_monthly", "snp": "snp_employees",
+}
+
+
+def tested_column(check_name: str) -> tuple[Column, Column]:
+    """Column and kind of a declared test, from its name."""
+    parts = F.split(check_name, "__")
+    return F.when(F.size(parts) == 3, F.get(parts, F.lit(1))).otherwise("hire_date").alias("column_name"), F.element_at(parts, -1).alias("test")
+
+
+def daily_build_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The declared tests over the tables stored after each daily run: the incremental fact, its headcount and the history.
+
+    Results are stored by delivery, failed or not; they stop nothing here.
+    """
+    wf = workforce(spark, root, "daily_build_tests")
+    results = _declared_tests(wf, wf.stored("fct_states", wf.fact_states), wf.state_headcount)
+    tables = F.create_map(*(F.lit(x) for pair in TESTED_TABLES.items() for x in pair))
+    named = results.select("delivery_id", F.element_at(tables, F.split("check_name", "__")[0]).alias("table_name"),
+                           *tested_column("check_name"), "failing_rows", "passed")
+    path = f"{wf.workspace}/build_tests"
+    replace_table(named, path, ["delivery_id"])
+    return spark.read.schema(named.schema).parquet(path).select(*named.columns)
+
+
 def model_contracts(spark: SparkSession, root: str) -> DataFrame:
-    """The 36 build-time model tests over each loaded delivery's full-refresh models.
+    """The 36 build-time model tests over each loaded delivery's full-refresh models."""
+    wf = workforce(spark, root, "model_contracts")
+    return _declared_tests(wf, wf.fact, wf.headcount).select(*SUITE_COLUMNS)
+
+
+def _declared_tests(wf: Workforce, fact: DataFrame, headcount: DataFrame) -> DataFrame:
+    """Results of the declared tests per loaded delivery.
 
     Tests on the department targets do not depend on the delivery: they run once and
     are reported for every delivery. The history's one test counts the versions without an
     id opened up to each run, so only those are copied to the later runs.
     """
-    wf = workforce(spark, root, "model_contracts")
     versions = wf.history_versions.where(F.col(KEY).isNull()).withColumn(
         "load_seq", F.explode(F.sequence(F.col("opened_seq"), wf.last_load_seq)))
-    snp = versions.join(wf.loaded.select("delivery_id", "load_seq"), "load_seq")
     tables = {
         "raw": wf.raw, "targets": wf.targets, "stg": wf.stg, "enriched": wf.enriched,
-        "fct": _with_clock(wf.fact, wf), "dim": wf.dim, "headcount": wf.headcount, "snp": snp,
+        "fct": _with_clock(fact, wf), "dim": wf.dim, "headcount": headcount,
+        "snp": versions.join(wf.loaded.select("delivery_id", "load_seq"), "load_seq"),
     }
-    checks = model_contract_checks(tables, ["delivery_id"])
-    res = dq.run_suite(spark, checks, tables, ["delivery_id"], wf.loaded)
-    return res.select(*SUITE_COLUMNS)
+    return dq.run_suite(wf.spark, model_contract_checks(tables, ["delivery_id"]), tables, ["delivery_id"], wf.loaded)

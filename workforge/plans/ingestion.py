@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.functions.columns import clean_text
+from workforge.operators import dedup
 from workforge.plans.common import workforce
-from workforge.plans.workforce import KEY, RAW_COLUMNS, Workforce
+from workforge.plans.workforce import KEY, RAW_COLUMNS, TIE_BREAKERS, Workforce
 from workforge.sources import extracts as ex
 from workforge.sources.seeds import typed_targets
 from workforge.sources.tables import load_tables, replace_table
@@ -100,6 +101,37 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
                         delay.cast("bigint").alias("delay_seconds"), F.col("later_runs").cast("bigint"))
 
 
+BACKFILL_COMPARED = ("email", "hire_date", "updated_at", "is_active", "department", "salary", "cost_center", "remarks",
+                     "_source_region", "_source_file")
+
+
+def late_file_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries with late files loaded again: the raw records that the second load adds or replaces.
+
+    The first load had only the files that were there when the run started. A second load needs all files to pass
+    their contract; else the first one stays. The raw table is stored by delivery, and the second load replaces
+    those of the late deliveries.
+    """
+    wf = workforce(spark, root, "late_file_backfill")
+    files = wf.ok_files.join(wf.loaded.select("delivery_id", "run_ts"), "delivery_id").select(
+        "delivery_id", "file_id", (F.col("delivered_at") > F.col("run_ts")).alias("late"))
+    late = files.where("late").select("delivery_id").distinct()
+    on_time = wf.raw_input.join(files.where("NOT late").select("file_id"), "file_id", "left_semi")
+    order = dedup.last_write_order("updated_at", TIE_BREAKERS)
+    first = dedup.latest_per_key(on_time, ["delivery_id", KEY], order).select(*RAW_COLUMNS)
+    path = f"{wf.workspace}/raw_by_delivery"
+    replace_table(first, path, ["delivery_id"])
+    again = wf.raw.join(late, "delivery_id", "left_semi")
+    before = spark.read.schema(first.schema).parquet(path).select(
+        "delivery_id", KEY, F.struct(*BACKFILL_COMPARED).alias("old"))
+    both = again.select("delivery_id", KEY, F.struct(*BACKFILL_COMPARED).alias("new")).join(before, ["delivery_id", KEY], "left")
+    changes = wf.stored("backfill_changes", both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "delivery_id", KEY, F.when(F.col("old").isNull(), "added").otherwise("replaced").alias("change"),
+        F.col("old._source_file").alias("old_file"), F.col("new._source_file").alias("new_file")))
+    again.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(path)
+    return changes
+
+
 def null_token_profile(spark: SparkSession, root: str) -> DataFrame:
     """How each region writes missing values, per delivery and column, before they become NULL."""
     t = load_tables(spark, root, ["extract_files", "extract_lines"])
@@ -172,7 +204,7 @@ def seed_fanout_check(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "source_manifest", "csv_scan", "file_contract", "parquet_landing", "ingest_employees",
-    "ingestion_summary", "latest_per_key", "late_file_report", "null_token_profile",
+    "ingestion_summary", "latest_per_key", "late_file_report", "late_file_backfill", "null_token_profile",
     "approx_distinct_by_delivery", "cross_region_duplicates", "dedup_ties", "seed_load",
     "seed_fanout_check", "RAW_COLUMNS",
 ]
