@@ -21,13 +21,13 @@ def test_records_of_a_text(spark):
 
 
 def test_reads_files_of_a_folder(spark, scratch):
-    os.makedirs(f"{scratch}/in/eu")
+    os.makedirs(f"{scratch}/in/eu west")
     for name, text in (("employees_eu.csv", f"{STD}\r\n{ROW}"), ("employees_us.csv", "")):
-        with open(f"{scratch}/in/eu/{name}", "w", newline="") as f:
+        with open(f"{scratch}/in/eu west/{name}", "w", newline="") as f:
             f.write(text)
     rows = {r["file_name"]: r for r in read_csv_folders(spark, f"{scratch}/in").collect()}
     assert rows["employees_eu.csv"]["content"] == f"{STD}\r\n{ROW}"
-    assert rows["employees_eu.csv"]["folder"].endswith("/in/eu")
+    assert rows["employees_eu.csv"]["folder"].endswith("/in/eu west")
     assert rows["employees_us.csv"]["content"] == ""
 
 

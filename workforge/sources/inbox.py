@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,14 @@ def csv_records(content: Column | str) -> Column:
 
 def read_csv_folders(spark: SparkSession, path: str) -> DataFrame:
     """Every file below ``path`` as one row: file_id, folder, file_name, content. Fails when there is none."""
-    # Read as binary files: text sources leave out files of zero bytes, which must fail their contract.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select(
-        F.xxhash64("path").alias("file_id"), F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("folder"),
-        F.regexp_extract("path", "([^/]*)$", 1).alias("file_name"), F.col("content").cast("string").alias("content"))
-    if files.isEmpty():
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    # Spark's sources leave out files of zero bytes, which must fail their contract; the listing has them.
+    names = [(url, *unquote(url).rsplit("/", 1)) for url in texts.inputFiles()]
+    if not names:
         raise FileNotFoundError(f"no files below {path}")
-    return files
+    listed = spark.createDataFrame(names, "url string, folder string, file_name string")
+    return listed.join(texts.select(F.col("_metadata.file_path").alias("url"), "value"), "url", "left").select(
+        F.xxhash64("url").alias("file_id"), "folder", "file_name", F.coalesce("value", F.lit("")).alias("content"))
 
 
 def inbox_manifest(files: DataFrame) -> DataFrame:
