@@ -30,7 +30,9 @@ def read_csv_folders(spark: SparkSession, path: str) -> DataFrame:
     if not names:
         raise FileNotFoundError(f"no files below {path}")
     listed = spark.createDataFrame(names, "url string, folder string, file_name string")
-    return listed.join(texts.select(F.col("_metadata.file_path").alias("url"), "value"), "url", "left").select(
+    # Both name a file by its URL, but with one slash or three behind the scheme.
+    texts = texts.select(F.regexp_replace("_metadata.file_path", ":/+", ":/").alias("url"), "value")
+    return listed.withColumn("url", F.regexp_replace("url", ":/+", ":/")).join(texts, "url", "left").select(
         F.xxhash64("url").alias("file_id"), "folder", "file_name", F.coalesce("value", F.lit("")).alias("content"))
 
 
