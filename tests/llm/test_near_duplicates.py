@@ -55,6 +55,17 @@ def test_components_match_all_pairs(table, monkeypatch, rows, block, entries, ba
     assert sorted(map(tuple, got.collect())) == brute_force(rows)
 
 
+@pytest.mark.parametrize("batch", [2000, 3])
+def test_repeated_rows_count_once(table, monkeypatch, batch):
+    """Texts that share a third, two thirds and nine tenths of their words, each in several rows."""
+    monkeypatch.setattr(nd, "BATCH", batch)
+    rows = [(10 * share + k, " ".join(f"s{share}w{n}" if n < share * 10 else f"s{share}d{k}w{n}" for n in range(100)))
+            for share in (4, 7, 9) for k in range(3)]
+    rows = rows * 2 + rows[:5]
+    got = nd.near_duplicate_components(table(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == brute_force(rows)
+
+
 def test_odd_rows(table):
     docs = table([(None, "a b", 1), (3, "a b", 1), (3, "a b", 1), (4, "A b", 1)], "doc_id long, text string, digest int")
     assert sorted(map(tuple, nd.near_duplicate_components(docs).collect()), key=str) == [(3, 1, 3), (3, 1, 3), (4, 1, 3), (None, 1, None)]

@@ -132,12 +132,16 @@ def shared_entries(block: pa.Table, parts: int) -> pa.Table:
 
 
 def by_document(part: pa.Table) -> pa.Table:
-    """The shingles of one part's documents, each document's together."""
+    """The distinct shingles of one part's documents, each document's together; rows that repeat an id add none."""
     rows = part.to_pylist()
     docs = np.concatenate([np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"]) for r in rows])
-    shingles, order = np.concatenate([np.frombuffer(r["shingles"], dtype=np.int64) for r in rows]), np.argsort(docs, kind="stable")
-    ids, starts = np.unique(docs[order], return_index=True)
-    return pa.table({"doc_id": ids, "shingles": pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(shingles[order]))})
+    shingles = np.concatenate([np.frombuffer(r["shingles"], dtype=np.int64) for r in rows])
+    order = np.lexsort((shingles, docs))
+    docs, shingles = docs[order], shingles[order]
+    fresh = np.append(True, (np.diff(docs) != 0) | (np.diff(shingles) != 0))[:len(docs)]
+    docs, shingles = docs[fresh], shingles[fresh]
+    ids, starts = np.unique(docs, return_index=True)
+    return pa.table({"doc_id": ids, "shingles": pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(shingles))})
 
 
 def needed(size: Column) -> Column:
