@@ -22,7 +22,12 @@ def test_kept_documents_keep_their_columns(table):
     docs = table([(*r, 1, "z") for r in ROWS], "doc_id long, text string, digest int, lane string")
     kept = exact_dedup.without_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 6, 9]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 6, 9]
+
+
+def test_one_row_stays_of_a_text_without_ids(table):
+    docs = table([(None, "a  b", "y"), (None, "a b", "x"), (None, "a b", "x"), (None, "c", "z"), (4, "c", "z"), (None, None, None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, exact_dedup.without_duplicates(docs).collect()), key=str) == [(4, "c", "z"), (None, "a  b", "y"), (None, None, None)]
 
 
 def test_empty_table(table):

@@ -7,12 +7,13 @@ keep their smallest id. A text with very many copies therefore shrinks to one ro
 before its lanes meet. A digest counts as equal only together with the text's length.
 
 Rows that repeat an id and its text are the same document: they share their result, and all of
-them count in `group_size`. Rows without an id never stay while their group has one with an id.
+them count in `group_size`. Rows without an id never stay while their group has one with an id;
+of a text that has no id at all, `without_duplicates` keeps one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.llm.tables import read
@@ -21,10 +22,13 @@ FAN_IN = 8
 ROUNDS = 2
 
 
+def normalised(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", " ")
+
+
 def text_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: doc_id, digest (SHA-256 of the normalised text in UTF-8) and n_bytes."""
-    text = F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), "[\\x20\\x09-\\x0D]+", " ")
-    return (docs.select(F.col(id_column).alias("doc_id"), text.alias("text"))
+    return (docs.select(F.col(id_column).alias("doc_id"), normalised(F.col(text_column)).alias("text"))
             .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("n_bytes")))
 
 
@@ -48,9 +52,15 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their text's; columns stay as they are."""
-    kept = merged_runs(text_digests(docs)).select(F.col("keep_id").alias("doc_id")).where("doc_id IS NOT NULL")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents whose id is the smallest of their text's, and one row of each text that has no id; columns stay as they are."""
+    groups = merged_runs(text_digests(docs))
+    kept = groups.select(F.col("keep_id").alias("doc_id")).where("doc_id IS NOT NULL")
+    text = normalised(F.col("text"))
+    nameless = (docs.where("doc_id IS NULL")
+                .select(F.struct(*docs.columns).alias("row"), F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"))
+                .groupBy("digest", "n_bytes").agg(F.min("row").alias("row"))
+                .join(groups.where("keep_id IS NULL"), ["digest", "n_bytes"], "left_semi"))
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(nameless.select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
