@@ -48,3 +48,9 @@ def test_held_out_accuracy_and_odd_rows(table):
 def test_nothing_to_learn_from(table):
     docs = table([(1, "abc", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in language.predict(docs, language.fit(docs)).collect()] == ["und"]
+
+
+def test_rare_languages_are_learned(table):
+    pick = random.Random(2)
+    rows = [(k, text(pick, lang := "bb" if k % 100 == 0 else "aa", 20), lang) for k in range(1000)]
+    assert language.fit(table(rows, "doc_id long, text string, lang string"), sample=5).languages == ["aa", "bb"]

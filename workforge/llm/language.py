@@ -2,7 +2,7 @@
 
 The network reads a text's UTF-8 bytes in windows, from both ends, and gives every byte the
 probability of each language; their mean over the whole text is the document's. It is trained
-here, in numpy, by backpropagation through time, on a bounded sample of labelled windows.
+here, in numpy, by backpropagation through time, on a bounded sample of labelled windows of every language.
 
 Texts that are null or have no letter are `und` with score 0, as is every text where there is
 nothing to learn from. Rows with a null or empty language teach nothing.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,9 @@ from workforge.llm.tables import read
 UNDETERMINED = "und"
 HIDDEN = 8
 WINDOW = 64
-# Training takes one window of each of this many documents, in shuffled batches.
-SAMPLE, BATCH, EPOCHS, RATE = 6000, 200, 6, 0.02
+# Training takes one window of each of at most this many documents per language, in shuffled batches.
+# Up to 1000, Spark cuts each partition down to its first rows per language before the shuffle.
+SAMPLE, BATCH, EPOCHS, RATE = 1000, 200, 6, 0.02
 # Windows that pass through the network together; their states stay in the processor's cache.
 LANES = 4096
 
@@ -139,12 +140,13 @@ def held_out(id_column: str | Column) -> Column:
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> ByteNetwork | None:
-    """A network trained on one window of each of at most `sample` labelled documents, chosen by a hash of id and text."""
+    """A network trained on one window of each of at most `sample` documents of every language, chosen by a hash of id and text."""
     order = F.xxhash64("doc_id", "text")
     place = F.pmod(F.shiftright(order, 20), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     rows = (docs.where(~held_out("doc_id") & F.col("text").rlike("\\p{L}") & (F.col("lang") != ""))
             .select(order.alias("place"), "lang", F.substring("text", place, F.lit(WINDOW)).alias("text"))
-            .orderBy("place", "lang").limit(sample).collect())
+            .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))).where(F.col("n") <= sample)
+            .orderBy("place", "lang").collect())
     if not rows:
         return None
     windows = np.zeros((len(rows), WINDOW), dtype=np.uint8)
