@@ -25,8 +25,9 @@ from workforge.llm.tables import read
 
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
-# Bits per character that a window needs, by its class: hexadecimal digits, or letters of both cases with digits.
-HEX_BITS, MIXED_BITS = 3.0, 3.9
+# Bits per character that a window needs, by its class: hexadecimal digits, letters of both cases with digits, or letters
+# of one case with digits. The last has no signs, since names and paths of several words are as dense as keys.
+HEX_BITS, MIXED_BITS, SINGLE_BITS = 3.0, 3.9, 3.6
 # Strings that look random but are public: identifiers, digests named as such, examples, alphabets.
 ALLOW = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
@@ -49,7 +50,6 @@ def char_class(c: str) -> str:
 def dense_windows(string: str, window: int = WINDOW) -> list[tuple[int, int]]:
     """Spans of the string covered by windows whose entropy reaches the limit of their class."""
     hexadecimal = not set(string.lower()) - set("0123456789abcdef")
-    limit, letters = (HEX_BITS, 1) if hexadecimal else (MIXED_BITS, 2)
     terms = [0.0, *(n * log2(n) for n in range(1, window + 1))]
     counts, classes = Counter(), Counter()
     repeated, spans = 0.0, []  # the entropy is log2(window) - repeated / window
@@ -62,9 +62,12 @@ def dense_windows(string: str, window: int = WINDOW) -> list[tuple[int, int]]:
         repeated += terms[counts[new] + 1] - terms[counts[new]]
         counts[new] += 1
         classes[char_class(new)] += 1
-        if k < window - 1 or log2(window) - repeated / window < limit:
+        if k < window - 1 or not classes["digit"] or not classes["lower"] + classes["upper"]:
             continue
-        if classes["digit"] and (classes["lower"] > 0) + (classes["upper"] > 0) >= letters:
+        single = not (classes["lower"] and classes["upper"])
+        if single and classes["sign"]:
+            continue
+        if log2(window) - repeated / window >= (HEX_BITS if hexadecimal else SINGLE_BITS if single else MIXED_BITS):
             if spans and spans[-1][1] >= k + 1 - window:
                 spans[-1] = (spans[-1][0], k + 1)
             else:
