@@ -5,7 +5,7 @@ document with a smaller id.
 
 1. Recompression: in each round, runs of one symbol and chosen pairs of neighbours get new names, which follow from the old names alone and so are the
    same in every text and task. A symbol's context is the stretch of words that decided on it: wherever that stretch
-   stands, there is the same symbol. So texts that share a window share the names of all symbols with their context in it.
+   stands, there is the same symbol. So texts that share a window share all symbols with their context in it, named with that context.
    Each window is represented by symbols of the highest round that has one in it. Symbols also cut each text into chunks of windows.
 2. Spark brings equal names together. A chunk that a smaller document has too goes as a whole. Only windows with a
    symbol that another document has can be shared, and those whose symbol only ever stands in copies of their chunk are settled with it.
@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workforge.llm.shingles import mix
+from workforge.llm.shingles import mix, powers
 from workforge.llm.tables import read
 from workforge.llm.words import Words, joined, pieces, split_words
 
@@ -119,6 +119,8 @@ def representatives(names: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
     levels = [Symbols(names, owner).with_runs_named()]
     for turn in range(ROUNDS):
         levels.append(levels[-1].with_pairs_named(turn))
+    before_word = np.append(np.uint64(0), np.cumsum(names * powers(_BASE, n)))
+    inverse = powers(pow(_BASE, -1, 2**64), n)
     left_open = np.append(owner[:n - WINDOW + 1] == owner[WINDOW - 1:], np.zeros(WINDOW - 1, dtype=bool))  # starts of windows without a name
     for turn in range(ROUNDS, LEAST_ROUND - 1, -1):
         level = levels[turn]
@@ -127,7 +129,10 @@ def representatives(names: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
         before = np.append(0, np.cumsum(left_open))
         useful = before[high + 1] > before[low]
         low, high = low[useful], high[useful]
-        found.append((of_round(level.names[fits[useful]], turn), low, high))
+        fits = fits[useful]
+        # Short symbols stand in many texts, their contexts don't.
+        own = (before_word[level.end[fits]] - before_word[level.first[fits]]) * inverse[level.first[fits]]
+        found.append((of_round(mix(own + level.names[fits]), turn), low, high))
         left_open &= ~covered(low, high + 1, n)
     # Windows within a long run, for one, have no symbol of their own; equal ones in a row go together.
     bare = np.flatnonzero(left_open)
