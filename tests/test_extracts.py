@@ -79,3 +79,14 @@ def test_token_profile_counts_whole_fields_before_nulling(spark):
     assert prof[(1, "salary", "N/A")] == 1
     assert prof[(3, "employee_id", "")] == 1
     assert (1, "remarks", "") not in prof
+
+
+def test_unknown_columns_land_by_name(spark):
+    """Columns never seen before, repeated, quoted and unnamed ones."""
+    header = f'{STD},badge,"size, cm",badge,,remarks'
+    files, lines = files_and_lines(
+        spark, [(1, 1, "in", "employees_eu.csv", header, ts(1)), (2, 1, "in", "employees_us.csv", STD, ts(1))],
+        [(1, 1, 'E1,a@x.com,2020-01-01,2026-01-01 10:00:00,true,Sales,100,B7,"1,80",N/A, x ,r'), (2, 1, "E2,b@x.com,2020-01-01,2026-01-01 10:00:00,true,Sales,100")])
+    rows = {r.employee_id: r for r in ex.scan_extracts(ex.source_manifest(files), lines).collect()}
+    assert rows["E1"][ex.EXTRA] == {"badge": "B7", "size, cm": "1,80", "Unnamed: 10": " x "}
+    assert rows["E1"].remarks == "r" and rows["E2"][ex.EXTRA] is None

@@ -56,9 +56,30 @@ def null_if_token(value: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
 
 
 def header_names(header: Column | str) -> Column:
-    """The comma-separated column names of a header line as an array (empty for NULL)."""
-    header = F.col(header) if isinstance(header, str) else header
-    return F.coalesce(F.split(header, ","), F.array().cast("array<string>"))
+    """The column names of a header, a CSV record, as an array (empty for NULL)."""
+    return F.coalesce(unquoted_fields(header), F.array().cast("array<string>"))
+
+
+def distinct_names(names: Column) -> Column:
+    """Column names told apart: the second ``a`` becomes ``a.1``, and an empty name ``Unnamed: i`` by its place from 0."""
+    def told_apart(name: Column, at: Column) -> Column:
+        before = F.size(F.filter(F.slice(names, F.lit(1), at), lambda other: other == name))
+        return (F.when(name == "", F.concat(F.lit("Unnamed: "), at.cast("string")))
+                .when(before > 0, F.concat_ws(".", name, before.cast("string"))).otherwise(name))
+    return F.transform(names, told_apart)
+
+
+def other_fields(fields: Column, names: Column, known: Iterable[str]) -> Column:
+    """A record's fields under names that aren't known, as a map in the order of the names; NULL where there is no such name.
+
+    Missing values are left out. Of names that are still equal, the first one counts.
+    """
+    own = distinct_names(names)
+    entries = F.transform(own, lambda name, at: F.struct(name.alias("name"), null_if_token(F.get(fields, at)).alias("value"), at.alias("at")))
+    kept = F.filter(entries, lambda e: ~e["name"].isin(list(known)) & e["value"].isNotNull() & (F.array_position(own, e["name"]) == e["at"] + 1))
+    found = F.map_from_entries(F.transform(F.array_sort(kept), lambda e: F.struct(e["name"], e["value"])))
+    # A name that occurs twice counts too, so compare with the number of distinct known names.
+    return F.when(F.size(F.array_intersect(names, F.array(*map(F.lit, known)))) < F.size(names), found)
 
 
 def field_by_name(fields: Column, names: Column, name: str) -> Column:

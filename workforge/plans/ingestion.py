@@ -62,6 +62,18 @@ def ingest_employees(spark: SparkSession, root: str) -> DataFrame:
     return wf.raw
 
 
+def raw_extra_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of the raw employee table that senders gave beyond the required columns, by column name.
+
+    New columns need no change here: a file's further columns land by name and stay with its records.
+    """
+    raw = workforce(spark, root, "raw_extra_columns").raw_with_extras
+    fixed = F.map_from_arrays(F.array(*map(F.lit, ex.OPTIONAL_COLUMNS)), F.array(*ex.OPTIONAL_COLUMNS))
+    none = F.create_map().cast("map<string,string>")
+    return (raw.select("delivery_id", KEY, F.explode(F.map_concat(fixed, F.coalesce(ex.EXTRA, none))).alias("column_name", "value"), "_source_file")
+            .where(F.col("value").isNotNull()))
+
+
 def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded delivery: rows kept, rows collapsed as duplicates, regions read."""
     return _summary(workforce(spark, root, "ingestion_summary"))
@@ -203,7 +215,7 @@ def seed_fanout_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "source_manifest", "csv_scan", "file_contract", "parquet_landing", "ingest_employees",
+    "source_manifest", "csv_scan", "file_contract", "parquet_landing", "ingest_employees", "raw_extra_columns",
     "ingestion_summary", "latest_per_key", "late_file_report", "late_file_backfill", "null_token_profile",
     "approx_distinct_by_delivery", "cross_region_duplicates", "dedup_ties", "seed_load",
     "seed_fanout_check", "RAW_COLUMNS",

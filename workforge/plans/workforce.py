@@ -232,11 +232,17 @@ class Workforce:
         rows = self.landed.join(self.loaded.select("delivery_id"), "delivery_id", "left_semi")
         return self._parsed(rows)
 
+    @cached_property
+    def raw_with_extras(self) -> DataFrame:
+        """The raw employee table of each loaded delivery, latest record per employee, with senders' further columns as a map."""
+        order = [*last_write_order("updated_at", TIE_BREAKERS), F.map_values(ex.EXTRA).desc_nulls_last()]
+        latest = latest_per_key(self.raw_input, ["delivery_id", KEY], order)
+        return self.stored("raw_employees", latest.select(*RAW_COLUMNS, ex.EXTRA))
+
     @cached_property
     def raw(self) -> DataFrame:
-        """The raw employee table of each loaded delivery: latest record per employee."""
-        latest = latest_per_key(self.raw_input, ["delivery_id", KEY], last_write_order("updated_at", TIE_BREAKERS))
-        return self.stored("raw_employees", latest.select(*RAW_COLUMNS))
+        """The fixed columns of the raw employee table."""
+        return self.raw_with_extras.select(*RAW_COLUMNS)
 
     @cached_property
     def latest_everywhere(self) -> DataFrame:

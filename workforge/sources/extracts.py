@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    LongType, StringType, StructField, StructType, TimestampType, IntegerType,
+    IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType,
 )
 
 from workforge.functions.columns import (
-    NULL_TOKENS, field_by_name, glob_to_regex, header_names, null_if_token,
+    NULL_TOKENS, field_by_name, glob_to_regex, header_names, null_if_token, other_fields,
     region_from_file_name, unquoted_fields, utc_date,
 )
 
@@ -26,13 +26,12 @@ from workforge.functions.columns import (
 REQUIRED_COLUMNS: tuple[str, ...] = (
     "employee_id", "email", "hire_date", "updated_at", "is_active", "department", "salary",
 )
-# Optional columns some senders add; they pass through as strings.
+# Optional columns some senders add; they pass through as strings. Any further ones go into the map EXTRA.
 OPTIONAL_COLUMNS: tuple[str, ...] = ("cost_center", "remarks")
 EXTRACT_COLUMNS: tuple[str, ...] = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
+EXTRA = "extra_columns"
 # File names the load picks up (case-sensitive, any run of characters for ``*``).
 EXTRACT_PATTERN = "employees_*.csv"
-# Consecutive records of one file that are parsed together.
-RECORDS_PER_TASK = 20_000
 
 # Contract verdicts, in the order they are tested.
 STATUS_MISSING_COLUMNS = "missing_columns"
@@ -62,12 +61,12 @@ def source_manifest(files: DataFrame, pattern: str = EXTRACT_PATTERN) -> DataFra
 def split_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Each record of a discovered file with its raw fields and its file's header names.
 
-    Records are dealt out by file and run of ``RECORDS_PER_TASK``, so a large file is parsed
-    and landed by many tasks.
+    The files' table is small beside the records, which are split where they are read; nothing
+    is shuffled for records that no discovered file has.
     """
     files = manifest.select("file_id", "delivery_id", "folder", "file_name", "region", "header")
     return (
-        lines.repartition("file_id", F.floor(F.col("line_no") / RECORDS_PER_TASK)).join(files, "file_id")
+        lines.join(files, "file_id")
         .select(
             "file_id", "line_no", "delivery_id", "folder", "file_name", "region",
             unquoted_fields("line").alias("_fields"),
@@ -82,14 +81,15 @@ def scan_extracts(manifest: DataFrame, lines: DataFrame,
     """One row per record of a discovered file, every column a string bound by header name.
 
     Values stay as written except that missing-value tokens become NULL; a column
-    the file's header lacks is NULL. File context columns (delivery, folder, file
-    name, region) are kept for lineage.
+    the file's header lacks is NULL. Columns beyond ``EXTRACT_COLUMNS`` come by name in the map ``EXTRA``.
+    File context columns (delivery, folder, file name, region) are kept for lineage.
     """
     records = split_records(manifest, lines)
     return records.select(
         "file_id", "line_no", "delivery_id", "folder", "file_name", "region",
         *[null_if_token(field_by_name(F.col("_fields"), F.col("_names"), c), null_tokens).alias(c)
           for c in columns],
+        other_fields(F.col("_fields"), F.col("_names"), EXTRACT_COLUMNS).alias(EXTRA),
     )
 
 
@@ -186,6 +186,7 @@ def tag_lineage(scan: DataFrame, deliveries: DataFrame) -> DataFrame:
 LANDED_SCHEMA = StructType(
     [StructField("line_no", IntegerType())]
     + [StructField(c, StringType()) for c in EXTRACT_COLUMNS]
+    + [StructField(EXTRA, MapType(StringType(), StringType()))]
     + LINEAGE_SCHEMA
     + [StructField("delivery_id", LongType()), StructField("file_id", LongType())]
 )
