@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from workforge.operators.history import history_as_of, snapshot_apply, snapshot_replay
+from workforge.operators.history import history_as_of, snapshot_apply, snapshot_replay, versions_at
 
 SCHEMA = "k string, updated_at timestamp_ntz, salary int"
 
@@ -73,3 +73,17 @@ def test_as_of_prefers_latest_then_open(spark):
     assert got == {"K": 2}
     got = {r["k"]: r["salary"] for r in history_as_of(h, "k", F.lit(day(2)).cast("timestamp_ntz")).collect()}
     assert got == {"K": 1, "L": 3}
+
+
+def test_versions_at_many_times_equal_one_read_at_each(spark):
+    """Overlapping versions, versions that start together, gaps and unknown keys."""
+    at = lambda day: dt.datetime(2026, 1, day)
+    rows = [("A", at(1), at(5), 1), ("A", at(3), at(4), 2), ("A", at(8), None, 3), ("B", at(2), at(6), 4), ("B", at(2), None, 5), ("C", None, None, 6)]
+    history = spark.createDataFrame(rows, "k string, valid_from timestamp_ntz, valid_to timestamp_ntz, n int")
+    points = spark.createDataFrame([(k, at(day)) for k in "ABCD" for day in range(1, 10)], "k string, at timestamp_ntz")
+    got = {(r.k, r.at): r.version.n for r in versions_at(points, history, "k", "at").collect() if r.version}
+    want = {}
+    for day in range(1, 10):
+        for r in history_as_of(history, "k", F.lit(at(day)).cast("timestamp_ntz")).collect():
+            want[r.k, at(day)] = r.n
+    assert got == want and want["A", at(4)] == 1 and want["B", at(3)] == 5

@@ -119,6 +119,18 @@ def snapshot_replay(sources: DataFrame, runs: DataFrame, seq: str, key: str, ts:
     )
 
 
+def versions_at(points: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
+    """Each (key, time) pair with the version valid then, by the rule of :func:`history_as_of`, as the struct ``version``; NULL if none is.
+
+    A key's versions come together once, as many as its changes, and every pair looks its version up among them: no pair is
+    multiplied by the versions of its key.
+    """
+    own = F.struct(F.col(VALID_FROM).alias("_from"), F.col(VALID_TO).isNull().alias("_open"), F.col(VALID_TO).alias("_to"), F.struct(*history.columns).alias("row"))
+    versions = history.where(F.col(VALID_FROM).isNotNull()).groupBy(key).agg(F.collect_list(own).alias("_versions"))
+    valid = F.filter("_versions", lambda v: (v["_from"] <= F.col(at)) & (v["_open"] | (F.col(at) < v["_to"])))
+    return points.join(versions, key, "left").withColumn("version", F.array_max(valid)["row"]).drop("_versions")
+
+
 def history_as_of(history: DataFrame, key: str, at: Column) -> DataFrame:
     """Each key's version valid at ``at``: ``valid_from <= at < valid_to`` (open counts as
     unbounded). Overlaps from returning keys resolve to the greatest ``valid_from``,

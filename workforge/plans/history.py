@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforge.functions.columns import utc_wall_time
-from workforge.operators.history import VALID_FROM, VALID_TO, history_as_of
+from workforge.operators.history import VALID_FROM, VALID_TO, history_as_of, versions_at
 from workforge.plans.common import workforce
 from workforge.plans.workforce import HISTORY_COLUMNS, KEY
 
@@ -60,6 +60,23 @@ def headcount_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
     return single.unionByName(chosen).groupBy("delivery_id", "department").agg(F.sum("n").cast("bigint").alias("active"))
 
 
+def anniversary_records(spark: SparkSession, root: str) -> DataFrame:
+    """Department and salary of active employees on each work anniversary between the first and the last loaded delivery.
+
+    The hire date is the latest one known. Who was hired on 29 February has the anniversary on 28 February in other years.
+    """
+    wf = workforce(spark, root, "anniversary_records")
+    span = wf.loaded.agg(F.struct(F.min("delivery_date").alias("first"), F.max("delivery_date").alias("last"))).scalar()
+    hired = wf.with_load_seq(wf.stg).groupBy(KEY).agg(F.max_by("hire_date", "load_seq").alias("hire_date")).where(F.col("hire_date").isNotNull())
+    first, last = F.col("span.first"), F.col("span.last")
+    years = F.sequence(F.greatest(F.year(first) - F.year("hire_date"), F.lit(1)), F.greatest(F.year(last) - F.year("hire_date"), F.lit(1)))
+    points = (hired.withColumn("span", span).withColumn("years", F.explode(years))
+              .withColumn("anniversary", F.add_months("hire_date", 12 * F.col("years"))).where(F.col("anniversary").between(first, last))
+              .select(KEY, "anniversary", F.col("years").cast("long"), F.col("anniversary").cast("timestamp_ntz").alias("at")))
+    found = versions_at(points, wf.history, KEY, "at").where("version.is_active")
+    return found.select(KEY, "anniversary", "years", "version.department", "version.salary")
+
+
 def history_changes_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Versions that each loaded delivery's run opened, closed by an update and closed by a delete.
 
