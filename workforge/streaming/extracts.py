@@ -77,9 +77,9 @@ def fold_latest(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, deli
             .withColumn("updated_at", F.col("updated_at").cast("timestamp_ntz"))
         )
         previous = latest.read(before=batch_id + 1)
-        pool = fresh if previous is None else previous.unionByName(fresh)
+        pool = fresh if previous is None else previous.unionByName(fresh, allowMissingColumns=True)
         folded = latest_per_key(pool, [KEY], last_write_order("updated_at", TIE_BREAKERS))
-        latest.write(folded.select(*RAW_COLUMNS, "_source_folder", "file_id", "line_no"), batch_id + 1)
+        latest.write(folded.select(*RAW_COLUMNS, ex.EXTRA, "_source_folder", "file_id", "line_no"), batch_id + 1)
 
     _run(arrivals.writeStream.foreachBatch(fold), checkpoint)
     table = latest.read()
