@@ -90,3 +90,12 @@ def test_unknown_columns_land_by_name(spark):
     rows = {r.employee_id: r for r in ex.scan_extracts(ex.source_manifest(files), lines).collect()}
     assert rows["E1"][ex.EXTRA] == {"badge": "B7", "size, cm": "1,80", "Unnamed: 10": " x "}
     assert rows["E1"].remarks == "r" and rows["E2"][ex.EXTRA] is None
+
+
+def test_records_of_other_files_are_dropped_before_any_shuffle(spark, scratch):
+    files, lines = files_and_lines(spark, [(1, 1, "in", "employees_eu.csv", STD, ts(1)), (2, 1, "in", "notes.csv", STD, ts(1))], [(1, 1, "a"), (2, 1, "b")])
+    lines.write.parquet(f"{scratch}/lines")
+    files.write.parquet(f"{scratch}/files")
+    found = ex.scan_extracts(ex.source_manifest(spark.read.parquet(f"{scratch}/files")), spark.read.parquet(f"{scratch}/lines"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") < plan.index("LeftSemi")  # a plan lists what runs last first

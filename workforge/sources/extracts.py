@@ -30,6 +30,8 @@ REQUIRED_COLUMNS: tuple[str, ...] = (
 OPTIONAL_COLUMNS: tuple[str, ...] = ("cost_center", "remarks")
 EXTRACT_COLUMNS: tuple[str, ...] = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
 EXTRA = "extra_columns"
+# Consecutive records of one file that are parsed together.
+RECORDS_PER_TASK = 20_000
 # File names the load picks up (case-sensitive, any run of characters for ``*``).
 EXTRACT_PATTERN = "employees_*.csv"
 
@@ -61,12 +63,13 @@ def source_manifest(files: DataFrame, pattern: str = EXTRACT_PATTERN) -> DataFra
 def split_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Each record of a discovered file with its raw fields and its file's header names.
 
-    The files' table is small beside the records, which are split where they are read; nothing
-    is shuffled for records that no discovered file has.
+    Records of other files are dropped where they are read. The rest is dealt out by file and run of
+    ``RECORDS_PER_TASK``, so a large file is parsed and landed by many tasks.
     """
     files = manifest.select("file_id", "delivery_id", "folder", "file_name", "region", "header")
     return (
-        lines.join(files, "file_id")
+        lines.join(files.select("file_id"), "file_id", "left_semi")
+        .repartition("file_id", F.floor(F.col("line_no") / RECORDS_PER_TASK)).join(files, "file_id")
         .select(
             "file_id", "line_no", "delivery_id", "folder", "file_name", "region",
             unquoted_fields("line").alias("_fields"),
@@ -196,9 +199,8 @@ def land_extracts(tagged: DataFrame, landing_root: str) -> None:
     """Write tagged records as Parquet, one partition folder per delivery and file.
 
     Dynamic partition overwrite replaces only the folders of the files written, so
-    landing a file again replaces its earlier landing and never adds rows. There is
-    no shuffle: each input split writes its own records, so a very large file is
-    written by many tasks in parallel.
+    landing a file again replaces its earlier landing and never adds rows. Each task
+    writes the records it holds, so a very large file is written by many tasks in parallel.
     """
     cols = [f.name for f in LANDED_SCHEMA.fields]
     (
