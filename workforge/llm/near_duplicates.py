@@ -7,8 +7,8 @@ least 75 hundredths of their union; linked documents form components. All links
 2. The incidence matrix of documents by shingles is cut into blocks of shingles. Each block finds the
    shingles that occur in more than one document. Only a document with 75 hundredths of its set among
    them can link at all, and only they count towards an overlap.
-3. Shingles are ordered from rare to frequent. Linked documents share one among the first few, so
-   documents connected by those form families, and no link leaves a family.
+3. Shingles are ordered from rare to frequent, as counted in a sample of documents. Under any order linked documents
+   share one among the first few, so documents connected by those form families, and no link leaves a family.
 4. Families are cut into blocks of documents. The product of two blocks' incidence rows gives the
    overlaps; pairs below the bound that follows from their sizes are dropped. Members of a component are not
    compared again: a large family first meets its own first block, then only parts not yet connected.
@@ -24,7 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.llm.components import components
@@ -36,6 +36,10 @@ PERCENT = 75
 BLOCK_ENTRIES, BATCH, FAMILY_BLOCK = 2_000_000, 2000, 256
 ENTRIES = "block int, known boolean, docs array<long>, counts array<int>, shingles binary, seen binary"
 SHARED = "part int, docs array<long>, counts array<int>, shingles binary"
+# Shingles of the sample that orders them, and the most frequent ones that are put last. Both only affect the cost.
+SAMPLE_ENTRIES, FREQUENT = 2_000_000, 200_000
+# Parts over which the rows of one large family are dealt when they meet its size.
+SALTS = 32
 # A shingle is known by its block and this many bytes of its hash; a block is small enough for them.
 HASH_BYTES = 5
 
@@ -45,15 +49,21 @@ def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def set_keys(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row: doc_id, n_shingles and a digest of the set."""
+    """Per row: doc_id, n_shingles, a digest of the set and spread, a number that deals out documents evenly."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches):
             found = [(len(s), blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch.column("text"))]
             sizes, digests = zip(*found, strict=True)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary())})
+            ids = batch.column("doc_id")
+            yield pa.RecordBatch.from_pydict({"doc_id": ids, "n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()),
+                                              "spread": spread(ids.fill_null(0).to_numpy(zero_copy_only=False))})
 
     return (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-            .mapInArrow(keys, "doc_id long, n_shingles long, digest binary"))
+            .mapInArrow(keys, "doc_id long, n_shingles long, digest binary, spread long"))
+
+
+def spread(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(33)).astype(np.int64)
 
 
 def incidence(docs: DataFrame, blocks: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -120,7 +130,7 @@ def shared_entries(block: pa.Table, parts: int) -> pa.Table:
         docs.append(np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"])[keep])
         shingles.append(mine[keep])
     docs, shingles = np.concatenate(docs), np.concatenate(shingles)
-    part = mix(docs.view(np.uint64)) % np.uint64(parts)
+    part = spread(docs) % parts
     order = np.lexsort((docs, part))
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
     found = []
@@ -131,45 +141,66 @@ def shared_entries(block: pa.Table, parts: int) -> pa.Table:
     return pa.Table.from_pylist(found, pa.schema([("part", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("shingles", pa.binary())]))
 
 
-def by_document(part: pa.Table) -> pa.Table:
-    """The distinct shingles of one part's documents, each document's together; rows that repeat an id add none."""
+def by_document(part: pa.Table, classes: pa.Table) -> pa.Table:
+    """Of one part, the representatives that have enough shared shingles to link, with these; rows that repeat an id add none."""
     rows = part.to_pylist()
-    docs = np.concatenate([np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"]) for r in rows])
-    shingles = np.concatenate([np.frombuffer(r["shingles"], dtype=np.int64) for r in rows])
+    docs = np.concatenate([np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"]) for r in rows] or [np.zeros(0, dtype=np.int64)])
+    shingles = np.concatenate([np.frombuffer(r["shingles"], dtype=np.int64) for r in rows] or [docs])
+    classes = classes.sort_by("doc_id")
+    known, sizes = classes["doc_id"].to_numpy(), classes["n_shingles"].to_numpy()
+    mine = np.isin(docs, known)
+    docs, shingles = docs[mine], shingles[mine]
     order = np.lexsort((shingles, docs))
     docs, shingles = docs[order], shingles[order]
     fresh = np.append(True, (np.diff(docs) != 0) | (np.diff(shingles) != 0))[:len(docs)]
     docs, shingles = docs[fresh], shingles[fresh]
-    ids, starts = np.unique(docs, return_index=True)
-    return pa.table({"doc_id": ids, "shingles": pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(shingles))})
-
-
-def needed(size: Column) -> Column:
-    """The least overlap with which a set of this size can link."""
-    return F.ceil(size * PERCENT / 100)
+    ids, counts = np.unique(docs, return_counts=True)
+    size = sizes[np.searchsorted(known, ids)]
+    enough = 100 * counts >= PERCENT * size
+    bounds = np.append(0, np.cumsum(counts[enough]))
+    return pa.table({"doc_id": ids[enough], "n_shingles": size[enough],
+                     "shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles[np.repeat(enough, counts)]))})
 
 
 def candidates(docs: DataFrame, classes: DataFrame, entries: int) -> DataFrame:
-    """Representatives that may link: doc_id, n_shingles and their shared shingles, rare ones first."""
+    """Representatives that may link: doc_id, n_shingles and their shared shingles."""
     blocks = max(1, -(-entries // BLOCK_ENTRIES))
     shared = incidence(docs, blocks).groupBy("block").applyInArrow(lambda block: shared_entries(block, blocks), SHARED)
-    enough = (shared.groupBy("part").applyInArrow(by_document, "doc_id long, shingles array<long>")
-              .join(classes.select("doc_id", "n_shingles"), "doc_id")
-              .where(F.size("shingles") >= needed(F.col("n_shingles"))))
-    entry = stored(enough.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle")), "shared-shingles")
-    frequent = entry.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    return (entry.join(frequent, "shingle").groupBy("doc_id", "n_shingles")
-            .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
-            .where(F.size("found") >= needed(F.col("n_shingles")))
-            .select("doc_id", "n_shingles", F.col("found.shingle").alias("shingles")))
+    classes = classes.where("doc_id IS NOT NULL").select((F.col("spread") % blocks).cast("int").alias("part"), "doc_id", "n_shingles")
+    return shared.groupBy("part").cogroup(classes.groupBy("part")).applyInArrow(by_document, "doc_id long, n_shingles long, shingles array<long>")
+
+
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """The most frequent shingles in a sample of about SAMPLE_ENTRIES, at most FREQUENT of them, rare ones first."""
+    entries = docs.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 + entries // SAMPLE_ENTRIES)) == 0)
+    counts = sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 2")
+    return np.array([r.shingle for r in counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).collect()][::-1], dtype=np.int64)
 
 
 def families(docs: DataFrame) -> DataFrame:
-    """doc_id and family of the candidates that share one of their rarest shingles with another."""
-    first = F.slice("shingles", F.lit(1), (F.size("shingles") - needed(F.col("n_shingles")) + 1).cast("int"))
-    entry = docs.select("doc_id", F.explode(first).alias("shingle"))
-    leader = entry.groupBy("shingle").agg(F.min("doc_id").alias("leader"))
-    return components(entry.join(leader, "shingle").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))) \
+    """doc_id and family of the candidates that share one of their first shingles with another."""
+    frequent = frequent_shingles(docs)
+    by_value = np.argsort(frequent)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_of(batches):
+            lists = batch.column("shingles")
+            shingles, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(batch)), counts)
+            place = np.zeros(len(shingles), dtype=np.int64)
+            if len(frequent):
+                at = by_value[np.minimum(np.searchsorted(frequent, shingles, sorter=by_value), len(frequent) - 1)]
+                place = np.where(frequent[at] == shingles, at + 1, 0)
+            order = np.lexsort((shingles, place, owner))
+            size = batch.column("n_shingles").to_numpy()
+            length = counts + (-PERCENT * size // 100) + 1
+            chosen = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < length[owner]]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").to_numpy()[owner[chosen]], "shingle": shingles[chosen]})
+
+    entry = docs.mapInArrow(first, "doc_id long, shingle long")
+    leader = entry.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return components(entry.join(leader, "shingle").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()) \
         .select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
@@ -197,15 +228,26 @@ def links(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def family_links(members: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all components among the members (doc_id, family, n_shingles, shingles)."""
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks")).where("blocks >= 1")
-    member = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+def with_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of documents with one row per group; a large group's documents are dealt over SALTS parts."""
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    groups = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(groups, [*keys, "salt"], "left").drop("salt")
+
+
+def family_links(candidate: DataFrame, family: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all components among the candidates of each family (doc_id, family).
+
+    Blocks are laid out on ids alone; shingles join them once, on their way to be compared.
+    """
+    sizes = family.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    member = with_groups(family, sizes, ["family"]).withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    member = stored(member.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "family-members")
     # Every block meets the family's first block.
     group = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    found = stored(member.withColumn("component", F.col("doc_id")).withColumn("group", F.explode(group))
+    found = stored(candidate.join(member.withColumn("component", F.col("doc_id")), "doc_id").withColumn("group", F.explode(group))
                    .groupBy("family", "group").applyInArrow(links, "a long, b long"), "links")
-    large = member.where("blocks > 1").drop("block", "blocks")
+    large = member.where("blocks > 1").select("doc_id", "family")
     if large.isEmpty():
         return found
     # What is left: pairs of blocks that are not both within one large component. Small components share blocks.
@@ -213,28 +255,28 @@ def family_links(members: DataFrame) -> DataFrame:
     member = (large.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     size = member.groupBy("family", "component").agg(F.count("*").alias("n"))
-    small = size.where(F.col("n") < FAMILY_BLOCK).groupBy("family").agg(F.sum("n").alias("rest"))
-    size = (size.join(small, "family", "left")
-            .withColumn("whole", F.when(F.col("n") >= FAMILY_BLOCK, F.col("component")))
-            .withColumn("blocks", F.ceil(F.coalesce(F.when(F.col("whole").isNotNull(), F.col("n")), F.col("rest")) / FAMILY_BLOCK)))
-    member = stored(member.join(size.select("family", "component", "whole", "blocks"), ["family", "component"])
-                    .withColumn("block", F.xxhash64(F.coalesce("whole", F.lit(-1)), F.pmod(F.xxhash64("doc_id"), "blocks"))), "family-blocks")
+    small = size.where(F.col("n") < FAMILY_BLOCK).groupBy("family").agg(F.ceil(F.sum("n") / FAMILY_BLOCK).alias("rest"))
+    whole = size.where(F.col("n") >= FAMILY_BLOCK).select("family", "component", F.col("component").alias("whole"), F.ceil(F.col("n") / FAMILY_BLOCK).alias("own"))
+    member = with_groups(with_groups(member, whole, ["family", "component"]), small, ["family"])
+    member = stored(member.select("doc_id", "family", "component", "whole", F.xxhash64(
+        F.coalesce("whole", F.lit(-1)), F.pmod(F.xxhash64("doc_id"), F.coalesce("own", "rest"))).alias("block")), "family-blocks")
     block = member.select("family", "block", "whole").distinct()
     other = block.select("family", F.col("block").alias("other"), F.col("whole").alias("other_whole"))
     pair = block.join(other, "family").where("block <= other AND NOT coalesce(whole = other_whole, false)")
     sides = pair.select("family", "block", "block", "other").toDF("family", "block", "one", "two") \
         .union(pair.where("block < other").select("family", "other", "block", "other"))
-    return found.union(member.join(sides, ["family", "block"]).groupBy("family", "one", "two").applyInArrow(links, "a long, b long"))
+    return found.union(candidate.join(member.join(sides, ["family", "block"]), "doc_id")
+                       .groupBy("family", "one", "two").applyInArrow(links, "a long, b long"))
 
 
 def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: doc_id, n_shingles and component_id, the smallest id that links reach."""
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     keys = stored(set_keys(docs), "shingle-sets")
-    classes = stored(keys.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
+    classes = stored(keys.where("n_shingles > 0").groupBy("digest", "n_shingles")
+                     .agg(F.min_by("spread", "doc_id").alias("spread"), F.min("doc_id").alias("doc_id")), "shingle-classes")
     candidate = stored(candidates(docs, classes, keys.agg(F.sum("n_shingles")).first()[0] or 0), "candidates")
-    members = stored(candidate.join(families(candidate), "doc_id"), "family-members")
-    found = components(family_links(members)).select(F.col("node").alias("doc_id"), F.col("component"))
+    found = components(family_links(candidate, families(candidate))).select(F.col("node").alias("doc_id"), F.col("component"))
     classes = (classes.join(found, "doc_id", "left")
                .select("digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
     return (keys.join(classes, ["digest", "n_shingles"], "left")
