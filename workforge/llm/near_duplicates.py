@@ -7,7 +7,7 @@ least 75 hundredths of their union; linked documents form components. All links
 2. The incidence matrix of documents by shingles is cut into blocks of shingles. Each block finds the
    shingles that occur in more than one document. Only a document with 75 hundredths of its set among
    them can link at all, and only they count towards an overlap.
-3. Shingles are ordered from rare to frequent, as counted in a sample of documents. Under any order linked documents
+3. Shingles are ordered from rare to frequent; those that a sample shows to be very frequent come last. Linked documents
    share one among the first few, so documents connected by those form families, and no link leaves a family.
 4. Families are cut into blocks of documents. The product of two blocks' incidence rows gives the
    overlaps; pairs below the bound that follows from their sizes are dropped. Members of a component are not
@@ -36,10 +36,12 @@ PERCENT = 75
 BLOCK_ENTRIES, BATCH, FAMILY_BLOCK = 2_000_000, 2000, 256
 ENTRIES = "block int, known boolean, docs array<long>, counts array<int>, shingles binary, seen binary"
 SHARED = "part int, docs array<long>, counts array<int>, shingles binary"
-# Shingles of the sample that orders them, and the most frequent ones that are put last. Both only affect the cost.
+# Shingles in the sample that finds very frequent ones, and how many of these are put last. Both only affect the cost.
 SAMPLE_ENTRIES, FREQUENT = 2_000_000, 200_000
 # Parts over which the rows of one large family are dealt when they meet its size.
 SALTS = 32
+RARE = "block int, docs array<long>, counts array<int>, bars array<int>, shingles binary"
+RANKED = "part int, block int, docs array<long>, counts array<int>, bars array<int>, shingles binary, ranks binary"
 # A shingle is known by its block and this many bytes of its hash; a block is small enough for them.
 HASH_BYTES = 5
 
@@ -178,27 +180,91 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return np.array([r.shingle for r in counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).collect()][::-1], dtype=np.int64)
 
 
-def families(docs: DataFrame) -> DataFrame:
-    """doc_id and family of the candidates that share one of their first shingles with another."""
-    frequent = frequent_shingles(docs)
+def rare_and_frequent(docs: DataFrame, frequent: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Rare shingles in blocks, and the very frequent ones that are still among a document's first few (doc_id, shingle).
+
+    A document's bar is the least number of its rare shingles that a linked document must share.
+    """
     by_value = np.argsort(frequent)
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parted(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        lists = batch.column("shingles")
+        shingles, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+        place = np.zeros(len(shingles), dtype=np.int64)
+        if len(frequent):
+            at = by_value[np.minimum(np.searchsorted(frequent, shingles, sorter=by_value), len(frequent) - 1)]
+            place = np.where(frequent[at] == shingles, at + 1, 0)
+        needed = -(-PERCENT * batch.column("n_shingles").to_numpy() // 100)
+        return batch.column("doc_id").to_numpy(), shingles, owner, place, needed - np.bincount(owner[place > 0], minlength=len(batch))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_of(batches):
+            ids, shingles, owner, place, bars = parted(batch)
+            order = np.flatnonzero(place == 0)
+            order = order[np.argsort(shingles[order] >> 8 * HASH_BYTES, kind="stable")]
+            blocks, starts = np.unique(shingles[order] >> 8 * HASH_BYTES, return_index=True)
+            found = []
+            for block, mine in zip(blocks.tolist(), np.split(order, starts[1:]), strict=False):
+                rows, counts = np.unique(owner[mine], return_counts=True)
+                found.append({"block": block, "docs": ids[rows], "counts": counts, "bars": bars[rows], "shingles": packed(shingles[mine])})
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches):
-            lists = batch.column("shingles")
-            shingles, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-            owner = np.repeat(np.arange(len(batch)), counts)
-            place = np.zeros(len(shingles), dtype=np.int64)
-            if len(frequent):
-                at = by_value[np.minimum(np.searchsorted(frequent, shingles, sorter=by_value), len(frequent) - 1)]
-                place = np.where(frequent[at] == shingles, at + 1, 0)
-            order = np.lexsort((shingles, place, owner))
-            size = batch.column("n_shingles").to_numpy()
-            length = counts + (-PERCENT * size // 100) + 1
-            chosen = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < length[owner]]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").to_numpy()[owner[chosen]], "shingle": shingles[chosen]})
-
-    entry = docs.mapInArrow(first, "doc_id long, shingle long")
+            ids, shingles, owner, place, bars = parted(batch)
+            order = np.flatnonzero(place)
+            order = order[np.lexsort((place[order], owner[order]))]
+            counts = np.bincount(owner[order], minlength=len(batch))
+            chosen = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) <= -bars[owner[order]]]
+            yield pa.RecordBatch.from_pydict({"doc_id": ids[owner[chosen]], "shingle": shingles[chosen]})
+
+    schema = pa.schema([("block", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("bars", pa.list_(pa.int32())), ("shingles", pa.binary())])
+    return docs.mapInArrow(rare, RARE), docs.mapInArrow(common, "doc_id long, shingle long")
+
+
+def ranked(block: pa.Table, parts: int) -> pa.Table:
+    """Of one block, the shingles of more than one document with the number of these (255 at most), dealt out by document."""
+    rows = block.to_pylist()
+    number = rows[0]["block"]
+    counts = np.concatenate([r["counts"] for r in rows])
+    docs = np.repeat(np.concatenate([r["docs"] for r in rows]), counts)
+    bars = np.repeat(np.concatenate([r["bars"] for r in rows]), counts)
+    shingles = np.concatenate([unpacked(r["shingles"], number) for r in rows])
+    _, which, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    ranks, part = np.minimum(times[which], 255).astype(np.uint8), spread(docs) % parts
+    order = np.lexsort((docs, part))
+    order = order[ranks[order] > 1]
+    bounds, found = np.searchsorted(part[order], np.arange(parts + 1)), []
+    for k in np.flatnonzero(np.diff(bounds)):
+        mine = order[bounds[k]:bounds[k + 1]]
+        ids, first, sizes = np.unique(docs[mine], return_index=True, return_counts=True)
+        found.append({"part": k, "block": number, "docs": ids, "counts": sizes, "bars": bars[mine][first],
+                      "shingles": packed(shingles[mine]), "ranks": ranks[mine].tobytes()})
+    return pa.Table.from_pylist(found, pa.schema([
+        ("part", pa.int32()), ("block", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("bars", pa.list_(pa.int32())),
+        ("shingles", pa.binary()), ("ranks", pa.binary())]))
+
+
+def rarest(part: pa.Table) -> pa.Table:
+    """The first few shingles of one part's documents: as many as leave fewer than the bar."""
+    rows = part.to_pylist()
+    counts = np.concatenate([r["counts"] for r in rows])
+    docs = np.repeat(np.concatenate([r["docs"] for r in rows]), counts)
+    bars = np.repeat(np.concatenate([r["bars"] for r in rows]), counts)
+    shingles = np.concatenate([unpacked(r["shingles"], r["block"]) for r in rows])
+    order = np.lexsort((shingles, np.concatenate([np.frombuffer(r["ranks"], dtype=np.uint8) for r in rows]), docs))
+    _, starts, sizes = np.unique(docs[order], return_index=True, return_counts=True)
+    chosen = order[np.arange(len(order)) - np.repeat(starts, sizes) <= np.repeat(sizes, sizes) - bars[order]]
+    return pa.table({"doc_id": docs[chosen], "shingle": shingles[chosen]})
+
+
+def families(docs: DataFrame) -> DataFrame:
+    """doc_id and family of the candidates that share one of their first shingles with another."""
+    rare, common = rare_and_frequent(docs, frequent_shingles(docs))
+    parts = 1 + (docs.agg(F.sum(F.size("shingles"))).first()[0] or 0) // BLOCK_ENTRIES
+    entry = (rare.groupBy("block").applyInArrow(lambda block: ranked(block, parts), RANKED)
+             .groupBy("part").applyInArrow(rarest, "doc_id long, shingle long").union(common))
+    entry = stored(entry, "first-shingles")
     leader = entry.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     return components(entry.join(leader, "shingle").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()) \
         .select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
