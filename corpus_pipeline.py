@@ -43,8 +43,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id and token ids (little-endian unsigned 32-bit integers) of every document."""
-    return tokens.encoded_texts(docs, tokens.tokenizer_json(), decode=False).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """doc_id, token ids (little-endian unsigned 32-bit integers) and the text they decode to, of every document.
+
+    Null and empty texts have no ids and decode to an empty text.
+    """
+    return tokens.encoded_texts(docs, tokens.tokenizer_json()).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -1,7 +1,10 @@
 import os
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from workforge.llm.tables import read
+from workforge.llm.tokens import tokenizer_json
 
 
 def test_stages_keep_the_columns_and_shrink(spark):
@@ -22,3 +25,12 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.isEmpty()
+
+
+def test_encoding_gives_ids_and_the_text_they_decode_to(spark, table):
+    texts = {1: "Some made-up words, and more.", 2: "", 3: None}
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    for row in corpus_pipeline.encoded(spark, table(list(texts.items()), "doc_id long, text string"), "").collect():
+        ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.ids == b"".join(i.to_bytes(4, "little") for i in ids)
+        assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
