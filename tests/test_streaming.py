@@ -82,3 +82,19 @@ def test_contract_report_and_arrivals_after_restart(spark, scratch):
     report = st.contract_report(spark, st.read_arrivals(spark, f"{scratch}/inbox/*", 1), lines, f"{scratch}/c", f"{scratch}/cc")
     got = sorted((r["file_id"], r["status"]) for r in report.collect())
     assert got == [(1, "ok"), (2, "ok"), (3, "ok"), (4, "missing_columns")]
+
+
+def test_fold_looks_records_up_once_per_batch(spark, scratch):
+    _, lines = files_and_lines(spark, FILES, LINES)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    cal = spark.createDataFrame(CAL, DELIVERIES_SCHEMA)
+    inbox(spark, f"{scratch}/inbox", FILES)
+    st.fold_latest(spark, st.read_arrivals(spark, f"{scratch}/inbox/*", 10), lines.mapInPandas(counted, lines.schema), cal,
+                   f"{scratch}/out", f"{scratch}/ckpt")
+    assert seen.value == len(LINES)

@@ -38,7 +38,7 @@ CONTRACT_COLUMNS = ("delivery_id", "file_id", "file_name", "status", "missing",
 
 
 def read_arrivals(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of file records landing in ``inbox``, oldest first."""
+    """A stream of file records landing in ``inbox``, oldest first; ``files_per_batch`` counts Parquet files."""
     reader = spark.readStream.schema(ARRIVAL_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -65,7 +65,9 @@ def fold_latest(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, deli
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         manifest = ex.source_manifest(batch)
-        scan = ex.scan_extracts(manifest, lines)
+        records = f"{out_root}/records/batch={batch_id}"
+        replace_table(ex.scan_extracts(manifest, lines), records)  # looked up and split once for the three steps below
+        scan = spark.read.parquet(records)
         contract = ex.file_contract(manifest, scan)
         replace_table(contract.select(*CONTRACT_COLUMNS), f"{out_root}/contract/batch={batch_id}")
         report = spark.read.parquet(f"{out_root}/contract/batch={batch_id}")
