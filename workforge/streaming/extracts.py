@@ -66,7 +66,7 @@ def fold_latest(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, deli
     def fold(batch: DataFrame, batch_id: int) -> None:
         manifest = ex.source_manifest(batch)
         records = f"{out_root}/records/batch={batch_id}"
-        replace_table(ex.scan_extracts(manifest, lines), records)  # looked up and split once for the three steps below
+        replace_table(ex.scan_extracts(manifest, lines), records, rows_per_file=ex.RECORDS_PER_TASK)  # looked up and split once for the three steps below
         scan = spark.read.parquet(records)
         contract = ex.file_contract(manifest, scan)
         replace_table(contract.select(*CONTRACT_COLUMNS), f"{out_root}/contract/batch={batch_id}")
