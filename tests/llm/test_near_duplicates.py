@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from workforge.llm import near_duplicates as nd
@@ -76,3 +77,10 @@ def test_odd_rows(table):
 def test_components_of_a_long_path(table):
     path = table([(k, k + 1) for k in range(10, 60)] + [(5, 4), (7, 7)], "a long, b long")
     assert dict(map(tuple, components(path).collect())) == {k: 10 for k in range(10, 61)} | {4: 4, 5: 4}
+
+
+@pytest.mark.parametrize("ids", [[], [7], [-2**63, 2**63 - 1, 0, 5], [*range(10**12, 10**12 + 2000)]])
+def test_ids_come_back_and_take_little_room(ids):
+    ids = np.array(ids, dtype=np.int64)
+    assert nd.widened_ids(nd.narrow_ids(ids)).tolist() == nd.widened(nd.narrow(ids)).tolist() == ids.tolist()
+    assert len(ids) < 2000 or len(nd.narrow_ids(ids)) < 1.1 * len(ids)

@@ -34,14 +34,14 @@ from workforge.llm.tables import read, stored
 PERCENT = 75
 # Entries of one shingle block, documents hashed together, and documents in one block of a family.
 BLOCK_ENTRIES, BATCH, FAMILY_BLOCK = 2_000_000, 2000, 256
-ENTRIES = "block int, known boolean, docs array<long>, counts array<int>, shingles binary, seen binary"
-SHARED = "part int, docs array<long>, counts array<int>, shingles binary"
+ENTRIES = "block int, known boolean, docs binary, counts binary, shingles binary, seen binary"
+SHARED = "part int, docs binary, counts binary, shingles binary"
 # Shingles in the sample that finds very frequent ones, and how many of these are put last. Both only affect the cost.
 SAMPLE_ENTRIES, FREQUENT = 2_000_000, 200_000
 # Parts over which the rows of one large family are dealt when they meet its size.
 SALTS = 32
-RARE = "block int, docs array<long>, counts array<int>, bars array<int>, shingles binary"
-RANKED = "part int, block int, docs array<long>, counts array<int>, bars array<int>, shingles binary, ranks binary"
+RARE = "block int, docs binary, counts binary, bars binary, shingles binary"
+RANKED = "part int, block int, docs binary, counts binary, bars binary, shingles binary, ranks binary"
 # A shingle is known by its block and this many bytes of its hash; a block is small enough for them.
 HASH_BYTES = 5
 
@@ -50,6 +50,31 @@ def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (b.slice(k, BATCH) for b in batches for k in range(0, len(b), BATCH))
 
 
+def narrow(values: np.ndarray) -> bytes:
+    """Integers in as few bytes each as their range needs."""
+    if not len(values):
+        return b""
+    values = values.astype(np.int64)
+    offsets = (values - values.min()).view(np.uint64)
+    width = next(w for w in (1, 2, 4, 8) if not int(offsets.max()) >> 8 * w)
+    return bytes([width]) + values.min().tobytes() + offsets.astype(f"<u{width}").tobytes()
+
+
+def widened(data: bytes) -> np.ndarray:
+    if not data:
+        return np.zeros(0, dtype=np.int64)
+    return np.frombuffer(data, f"<u{data[0]}", offset=9).astype(np.uint64).view(np.int64) + np.frombuffer(data, np.int64, 1, 1)
+
+
+def narrow_ids(ids: np.ndarray) -> bytes:
+    """Ids by their distances. A document comes up in every block, so with many blocks its id would outweigh its shingles."""
+    return ids[:1].astype(np.int64).tobytes() + narrow(np.diff(ids))
+
+
+def widened_ids(data: bytes) -> np.ndarray:
+    return np.cumsum(np.append(np.frombuffer(data[:8], dtype=np.int64), widened(data[8:])))
+
+
 def set_keys(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: doc_id, n_shingles, a digest of the set and spread, a number that deals out documents evenly."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +103,7 @@ def incidence(docs: DataFrame, blocks: int, id_column: str = "doc_id", text_colu
         rows, counts = np.unique(docs, return_counts=True)
         known = seen is None
         return pa.RecordBatch.from_pylist([{
-            "block": block, "known": known, "docs": ids[rows], "counts": counts, "shingles": shingles.tobytes() if known else packed(shingles),
+            "block": block, "known": known, "docs": narrow_ids(ids[rows]), "counts": narrow(counts), "shingles": shingles.tobytes() if known else packed(shingles),
             "seen": None if known else packed(seen)}], schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +126,7 @@ def incidence(docs: DataFrame, blocks: int, id_column: str = "doc_id", text_colu
                 part = fresh[bounds[k]:bounds[k + 1]]
                 yield row(k, ids, owners[part], shingles[part], seen[seen_bounds[k]:seen_bounds[k + 1]])
 
-    schema = pa.schema([("block", pa.int32()), ("known", pa.bool_()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
+    schema = pa.schema([("block", pa.int32()), ("known", pa.bool_()), ("docs", pa.binary()), ("counts", pa.binary()),
                         ("shingles", pa.binary()), ("seen", pa.binary())])
     return (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
             .where("doc_id IS NOT NULL").mapInArrow(cut, ENTRIES))
@@ -129,7 +154,7 @@ def shared_entries(block: pa.Table, parts: int) -> pa.Table:
         keep = np.full(len(mine), r["known"])
         if len(repeated) and not r["known"]:
             keep = repeated[np.minimum(np.searchsorted(repeated, mine), len(repeated) - 1)] == mine
-        docs.append(np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"])[keep])
+        docs.append(np.repeat(widened_ids(r["docs"]), widened(r["counts"]))[keep])
         shingles.append(mine[keep])
     docs, shingles = np.concatenate(docs), np.concatenate(shingles)
     part = spread(docs) % parts
@@ -139,14 +164,14 @@ def shared_entries(block: pa.Table, parts: int) -> pa.Table:
     for k in np.flatnonzero(np.diff(bounds)):
         chosen = order[bounds[k]:bounds[k + 1]]
         ids, counts = np.unique(docs[chosen], return_counts=True)
-        found.append({"part": k, "docs": ids, "counts": counts, "shingles": shingles[chosen].tobytes()})
-    return pa.Table.from_pylist(found, pa.schema([("part", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("shingles", pa.binary())]))
+        found.append({"part": k, "docs": narrow_ids(ids), "counts": narrow(counts), "shingles": shingles[chosen].tobytes()})
+    return pa.Table.from_pylist(found, pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("shingles", pa.binary())]))
 
 
 def by_document(part: pa.Table, classes: pa.Table) -> pa.Table:
     """Of one part, the representatives that have enough shared shingles to link, with these; rows that repeat an id add none."""
     rows = part.to_pylist()
-    docs = np.concatenate([np.repeat(np.array(r["docs"], dtype=np.int64), r["counts"]) for r in rows] or [np.zeros(0, dtype=np.int64)])
+    docs = np.concatenate([np.repeat(widened_ids(r["docs"]), widened(r["counts"])) for r in rows] or [np.zeros(0, dtype=np.int64)])
     shingles = np.concatenate([np.frombuffer(r["shingles"], dtype=np.int64) for r in rows] or [docs])
     classes = classes.sort_by("doc_id")
     known, sizes = classes["doc_id"].to_numpy(), classes["n_shingles"].to_numpy()
@@ -206,7 +231,7 @@ def rare_and_frequent(docs: DataFrame, frequent: np.ndarray) -> tuple[DataFrame,
             found = []
             for block, mine in zip(blocks.tolist(), np.split(order, starts[1:]), strict=False):
                 rows, counts = np.unique(owner[mine], return_counts=True)
-                found.append({"block": block, "docs": ids[rows], "counts": counts, "bars": bars[rows], "shingles": packed(shingles[mine])})
+                found.append({"block": block, "docs": narrow_ids(ids[rows]), "counts": narrow(counts), "bars": narrow(bars[rows]), "shingles": packed(shingles[mine])})
             yield pa.RecordBatch.from_pylist(found, schema)
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +243,7 @@ def rare_and_frequent(docs: DataFrame, frequent: np.ndarray) -> tuple[DataFrame,
             chosen = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) <= -bars[owner[order]]]
             yield pa.RecordBatch.from_pydict({"doc_id": ids[owner[chosen]], "shingle": shingles[chosen]})
 
-    schema = pa.schema([("block", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("bars", pa.list_(pa.int32())), ("shingles", pa.binary())])
+    schema = pa.schema([("block", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("bars", pa.binary()), ("shingles", pa.binary())])
     return docs.mapInArrow(rare, RARE), docs.mapInArrow(common, "doc_id long, shingle long")
 
 
@@ -226,9 +251,9 @@ def ranked(block: pa.Table, parts: int) -> pa.Table:
     """Of one block, the shingles of more than one document with the number of these (255 at most), dealt out by document."""
     rows = block.to_pylist()
     number = rows[0]["block"]
-    counts = np.concatenate([r["counts"] for r in rows])
-    docs = np.repeat(np.concatenate([r["docs"] for r in rows]), counts)
-    bars = np.repeat(np.concatenate([r["bars"] for r in rows]), counts)
+    counts = np.concatenate([widened(r["counts"]) for r in rows])
+    docs = np.repeat(np.concatenate([widened_ids(r["docs"]) for r in rows]), counts)
+    bars = np.repeat(np.concatenate([widened(r["bars"]) for r in rows]), counts)
     shingles = np.concatenate([unpacked(r["shingles"], number) for r in rows])
     _, which, times = np.unique(shingles, return_inverse=True, return_counts=True)
     ranks, part = np.minimum(times[which], 255).astype(np.uint8), spread(docs) % parts
@@ -238,19 +263,19 @@ def ranked(block: pa.Table, parts: int) -> pa.Table:
     for k in np.flatnonzero(np.diff(bounds)):
         mine = order[bounds[k]:bounds[k + 1]]
         ids, first, sizes = np.unique(docs[mine], return_index=True, return_counts=True)
-        found.append({"part": k, "block": number, "docs": ids, "counts": sizes, "bars": bars[mine][first],
+        found.append({"part": k, "block": number, "docs": narrow_ids(ids), "counts": narrow(sizes), "bars": narrow(bars[mine][first]),
                       "shingles": packed(shingles[mine]), "ranks": ranks[mine].tobytes()})
     return pa.Table.from_pylist(found, pa.schema([
-        ("part", pa.int32()), ("block", pa.int32()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("bars", pa.list_(pa.int32())),
+        ("part", pa.int32()), ("block", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("bars", pa.binary()),
         ("shingles", pa.binary()), ("ranks", pa.binary())]))
 
 
 def rarest(part: pa.Table) -> pa.Table:
     """The first few shingles of one part's documents: as many as leave fewer than the bar."""
     rows = part.to_pylist()
-    counts = np.concatenate([r["counts"] for r in rows])
-    docs = np.repeat(np.concatenate([r["docs"] for r in rows]), counts)
-    bars = np.repeat(np.concatenate([r["bars"] for r in rows]), counts)
+    counts = np.concatenate([widened(r["counts"]) for r in rows])
+    docs = np.repeat(np.concatenate([widened_ids(r["docs"]) for r in rows]), counts)
+    bars = np.repeat(np.concatenate([widened(r["bars"]) for r in rows]), counts)
     shingles = np.concatenate([unpacked(r["shingles"], r["block"]) for r in rows])
     order = np.lexsort((shingles, np.concatenate([np.frombuffer(r["ranks"], dtype=np.uint8) for r in rows]), docs))
     _, starts, sizes = np.unique(docs[order], return_index=True, return_counts=True)
